@@ -41,15 +41,22 @@ def live_scored_ids(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFram
     return active_model_scores(inputs, policy).select("agent_id")
 
 
-def unknown_agents(inputs: Inputs, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def unknown_agents(inputs: Inputs, as_of: date | None, policy: Policy = DEFAULT_POLICY,
+                   live_scores: DataFrame | None = None) -> DataFrame:
     """Skill rows of staff agents with a recent unknown call and no live score.
 
     Live units are not checked and "no live score" is SQL ``NOT IN``: one live
-    model without scores leaves a NULL id and turns cold start off.
+    model without scores leaves a NULL id and turns cold start off.  ``as_of``
+    None drops the look-back window (any flagged call counts).
     """
-    callers = recent_unknown_calls(inputs.call_evals, as_of, policy).select("agent_id").distinct()
+    if as_of is None:
+        calls = inputs.call_evals.where(is_unknown_call(policy))
+    else:
+        calls = recent_unknown_calls(inputs.call_evals, as_of, policy)
+    callers = calls.select("agent_id").distinct()
     staff_skills = inputs.agent_skills.where(is_staff("agent_id", policy)).join(callers, "agent_id", "left_semi")
-    unscored = null_aware_anti_join(staff_skills, live_scored_ids(inputs, policy), "agent_id")
+    scored_ids = (live_scores if live_scores is not None else active_model_scores(inputs, policy)).select("agent_id")
+    unscored = null_aware_anti_join(staff_skills, scored_ids, "agent_id")
     return unscored.select("agent_id", "line", "skill", unit_of_line("line", policy).alias("unit_name"))
 
 
@@ -59,13 +66,18 @@ def cold_start_routes(inputs: Inputs, as_of: date, policy: Policy = DEFAULT_POLI
     return rows.select("agent_id", "line", "skill", "vdn").distinct()
 
 
-def cold_start_priorities(inputs: Inputs, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Smallest skill-only priority per unknown agent and VDN (NULL VDN is one group)."""
-    rows = expand_routes(unknown_agents(inputs, as_of, policy), inputs.vdn_routes)
+def skill_only_priorities(unknown: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Smallest skill-only priority per agent and VDN of the given unknown-agent skill rows."""
+    rows = expand_routes(unknown, routes)
     return (rows.withColumn("priority", cold_start_priority("line", "skill", policy))
             .groupBy("agent_id", "vdn").agg(F.min("priority").alias("priority")))
 
 
+def cold_start_priorities(inputs: Inputs, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Smallest skill-only priority per unknown agent and VDN (NULL VDN is one group)."""
+    return skill_only_priorities(unknown_agents(inputs, as_of, policy), inputs.vdn_routes, policy)
+
+
 def cold_start_rule_misses(inputs: Inputs, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Unknown agents' skill rows that no cold-start rule covers, per (line, skill) as stored."""
     rows = unknown_agents(inputs, as_of, policy).where(~cold_start_covers("line", "skill", policy))

@@ -136,11 +136,17 @@ def scored_agent_skills(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> Data
     return expand_routes(rows, inputs.vdn_routes).select(*SKILL_ROW_COLUMNS)
 
 
+def borrowed_rows(scores: DataFrame, skills: DataFrame, routes: DataFrame,
+                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Live score rows with skills, donor skills and VDNs, after borrowing."""
+    rows = attach_skills(_with_line(scores, policy), skills)
+    rows = attach_donors(rows, skills, policy)
+    return borrow_skills(expand_routes(rows, routes), policy)
+
+
 def ftth_skill_borrowing(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Expanded, skilled score rows after FTTH rows borrow a Mobile or Fixe skill."""
-    rows = attach_skills(_with_line(active_model_scores(inputs, policy), policy), inputs.agent_skills)
-    rows = attach_donors(rows, inputs.agent_skills, policy)
-    return borrow_skills(expand_routes(rows, inputs.vdn_routes), policy)
+    return borrowed_rows(active_model_scores(inputs, policy), inputs.agent_skills, inputs.vdn_routes, policy)
 
 
 def with_matrix_priority(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
