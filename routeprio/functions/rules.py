@@ -1,7 +1,12 @@
-"""Decision tables compiled into Spark column expressions.
+"""Decision tables compiled into Spark SQL expressions.
 
-Every rule table of the policy becomes one ``CASE WHEN`` chain that runs inside
-whole-stage code generation: no join against a rule table, no Python per row.
+Every rule table of the policy becomes one ``CASE`` expression, built as SQL
+text and parsed once by Spark: no join against a rule table, no Python per row,
+and one call into the JVM instead of hundreds of small column constructions.
+Labels are compared through ``upper``; the percentile band is computed once per
+line branch, so each row evaluates a handful of comparisons.
+
+Arguments are column names of the frame the result is used on.
 """
 
 from __future__ import annotations
@@ -9,96 +14,92 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routeprio.functions.labels import col, label_eq
 from routeprio.policy import Bands, Policy
 
 
-def in_unit_range(p: Column) -> Column:
-    return (p >= 0.0) & (p <= 1.0)
+def quote(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A back-quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def step(p: str | Column, edges, values, closed: str) -> Column:
-    """Value of the band of ``p`` in [0, 1]; NULL for NULL or out-of-range input.
+def step_sql(p: str, edges, values, closed: str) -> str:
+    """SQL for the value of the band of ``p`` in [0, 1]; NULL for NULL or out-of-range input.
 
     ``edges`` are the inner band edges in rising order, ``values`` one more than
     them.  ``closed='low'`` puts an edge into the band above it, ``'high'`` into
     the band below it.
     """
-    p = col(p)
     if len(values) != len(edges) + 1:
         raise ValueError("need one value more than edges")
-    out = F.when(p.isNull() | ~in_unit_range(p), F.lit(None))
-    for edge, value in zip(edges, values[:-1]):
-        below = p < edge if closed == "low" else p <= edge
-        out = out.when(below, F.lit(value))
-    return out.otherwise(F.lit(values[-1]))
+    p = ident(p)
+    op = "<" if closed == "low" else "<="
+    arms = [f"WHEN {p} IS NULL OR {p} < 0D OR {p} > 1D THEN NULL"]
+    arms += [f"WHEN {p} {op} {float(edge)!r}D THEN {value}" for edge, value in zip(edges, values[:-1])]
+    return f"CASE {' '.join(arms)} ELSE {values[-1]} END"
 
 
-def pick(index: Column, values) -> Column:
-    """The ``index``-th of ``values`` (0-based); NULL for a NULL index."""
-    out = None
-    for i, value in enumerate(values):
-        out = F.when(index == i, F.lit(value)) if out is None else out.when(index == i, F.lit(value))
-    return out
+def band_sql(p: str, bands: Bands) -> str:
+    return step_sql(p, bands.edges, (0, 1, 2, 3), bands.closed)
 
 
-def band_index(p: str | Column, bands: Bands) -> Column:
-    """Band number 0..3 of a percentile, NULL when it is NULL or outside [0, 1]."""
-    return step(p, bands.edges, (0, 1, 2, 3), bands.closed)
+def matrix_priority_sql(line: str, skill: str, percentile: str, policy: Policy) -> str:
+    line_arms = []
+    for line_name, rules in policy.matrix.items():
+        band = band_sql(percentile, rules.bands)
+        skill_arms = []
+        for skill_name, priorities in rules.priorities.items():
+            pick = " ".join(f"WHEN {i} THEN {v}" for i, v in enumerate(priorities))
+            skill_arms.append(f"WHEN {quote(skill_name.upper())} THEN CASE {band} {pick} END")
+        line_arms.append(f"WHEN {quote(line_name.upper())} THEN CASE upper({ident(skill)}) "
+                         f"{' '.join(skill_arms)} END")
+    return f"CAST(CASE upper({ident(line)}) {' '.join(line_arms)} END AS INT)"
 
 
-def matrix_priority(line: str | Column, skill: str | Column, percentile: str | Column,
-                    policy: Policy) -> Column:
+def matrix_priority(line: str, skill: str, percentile: str, policy: Policy) -> Column:
     """Priority from the line x skill x percentile-band matrix; NULL on a miss."""
-    out = None
-    for line_name, rules in policy.matrix.items():
-        band = band_index(percentile, rules.bands)
-        on_line = label_eq(line, line_name)
-        for skill_name, priorities in rules.priorities.items():
-            cond = on_line & label_eq(skill, skill_name)
-            value = pick(band, priorities)
-            out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out.cast("int")
+    return F.expr(matrix_priority_sql(line, skill, percentile, policy))
 
 
-def fallback_priority(percentile: str | Column, policy: Policy) -> Column:
+def fallback_priority(percentile: str, policy: Policy) -> Column:
     """Percentile-only priority used where the matrix gives none."""
-    return step(percentile, policy.fallback_edges, policy.fallback_priorities, "low").cast("int")
+    sql = step_sql(percentile, policy.fallback_edges, policy.fallback_priorities, "low")
+    return F.expr(f"CAST({sql} AS INT)")
 
 
-def cold_start_priority(line: str | Column, skill: str | Column, policy: Policy) -> Column:
+def cold_start_priority(line: str, skill: str, policy: Policy) -> Column:
     """Skill-only priority of an unscored agent; NULL for pairs outside the rules."""
-    out = None
+    line_arms = []
     for line_name, skills in policy.cold_start.items():
-        on_line = label_eq(line, line_name)
-        for skill_name, value in skills.items():
-            cond = on_line & label_eq(skill, skill_name)
-            out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
-    return out.cast("int")
+        skill_arms = " ".join(f"WHEN {quote(s.upper())} THEN {v}" for s, v in skills.items())
+        line_arms.append(f"WHEN {quote(line_name.upper())} THEN CASE upper({ident(skill)}) {skill_arms} END")
+    return F.expr(f"CAST(CASE upper({ident(line)}) {' '.join(line_arms)} END AS INT)")
+
+
+def _covers_sql(line: str, skill: str, table: dict) -> str:
+    arms = []
+    for line_name, skills in table.items():
+        listed = ", ".join(quote(s.upper()) for s in skills)
+        arms.append(f"WHEN {quote(line_name.upper())} THEN upper({ident(skill)}) IN ({listed})")
+    return f"coalesce(CASE upper({ident(line)}) {' '.join(arms)} END, false)"
 
 
-def matrix_covers(line: str | Column, skill: str | Column, policy: Policy) -> Column:
+def matrix_covers(line: str, skill: str, policy: Policy) -> Column:
     """True when the matrix has rules for this (line, skill) pair, ignoring case."""
-    cond = F.lit(False)
-    for line_name, rules in policy.matrix.items():
-        skills = [s.upper() for s in rules.priorities]
-        cond = cond | (label_eq(line, line_name) & F.upper(col(skill)).isin(skills))
-    return F.coalesce(cond, F.lit(False))
+    return F.expr(_covers_sql(line, skill, policy.matrix_skills()))
 
 
-def cold_start_covers(line: str | Column, skill: str | Column, policy: Policy) -> Column:
+def cold_start_covers(line: str, skill: str, policy: Policy) -> Column:
     """True when a cold-start rule covers this (line, skill) pair, ignoring case."""
-    cond = F.lit(False)
-    for line_name, skills in policy.cold_start.items():
-        cond = cond | (label_eq(line, line_name) & F.upper(col(skill)).isin([s.upper() for s in skills]))
-    return F.coalesce(cond, F.lit(False))
+    return F.expr(_covers_sql(line, skill, policy.cold_start))
 
 
-def line_band(unit_line: str | Column, percentile: str | Column, policy: Policy) -> Column:
+def line_band(line: str, percentile: str, policy: Policy) -> Column:
     """Band 1..4 of a percentile under its line's own edges, 0 when unusable."""
-    out = None
-    for line_name, rules in policy.matrix.items():
-        cond = label_eq(unit_line, line_name)
-        value = band_index(percentile, rules.bands) + 1
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    return F.coalesce(out, F.lit(0)).cast("int")
+    arms = " ".join(f"WHEN {quote(name.upper())} THEN {band_sql(percentile, rules.bands)} + 1"
+                    for name, rules in policy.matrix.items())
+    return F.expr(f"CAST(coalesce(CASE upper({ident(line)}) {arms} END, 0) AS INT)")

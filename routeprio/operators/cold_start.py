@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from routeprio.functions.labels import is_staff, is_unknown_call, lookback_cutoff, unit_of_line
 from routeprio.functions.rules import cold_start_covers, cold_start_priority
 from routeprio.operators.relational import null_aware_anti_join
-from routeprio.operators.scoring import active_model_scores, expand_routes
+from routeprio.operators.scoring import expand_routes, live_scores
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.tables import Inputs
 
@@ -38,11 +38,11 @@ def recent_unknown_callers(inputs: Inputs, as_of: date, policy: Policy = DEFAULT
 
 def live_scored_ids(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Agent ids of every live score row; NULL for a live model without scores."""
-    return active_model_scores(inputs, policy).select("agent_id")
+    return live_scores(inputs, policy).select("agent_id")
 
 
 def unknown_agents(inputs: Inputs, as_of: date | None, policy: Policy = DEFAULT_POLICY,
-                   live_scores: DataFrame | None = None) -> DataFrame:
+                   live: DataFrame | None = None) -> DataFrame:
     """Skill rows of staff agents with a recent unknown call and no live score.
 
     Live units are not checked and "no live score" is SQL ``NOT IN``: one live
@@ -55,7 +55,7 @@ def unknown_agents(inputs: Inputs, as_of: date | None, policy: Policy = DEFAULT_
         calls = recent_unknown_calls(inputs.call_evals, as_of, policy)
     callers = calls.select("agent_id").distinct()
     staff_skills = inputs.agent_skills.where(is_staff("agent_id", policy)).join(callers, "agent_id", "left_semi")
-    scored_ids = (live_scores if live_scores is not None else active_model_scores(inputs, policy)).select("agent_id")
+    scored_ids = (live if live is not None else live_scores(inputs, policy)).select("agent_id")
     unscored = null_aware_anti_join(staff_skills, scored_ids, "agent_id")
     return unscored.select("agent_id", "line", "skill", unit_of_line("line", policy).alias("unit_name"))
 

@@ -18,6 +18,7 @@ from routeprio.functions.labels import folded, is_mobile_vdn, is_routed_unit, la
 from routeprio.functions.rules import fallback_priority, matrix_priority
 from routeprio.operators.relational import latest_rows
 from routeprio.policy import DEFAULT_POLICY, Policy
+from routeprio.sources.store import materialize
 from routeprio.sources.tables import Inputs
 
 SCORE_COLUMNS = ["model_id", "unit_name", "agent_id", "percentile"]
@@ -58,6 +59,19 @@ def active_model_scores(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> Data
     return scored.unionByName(unscored)
 
 
+def live_scores(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``active_model_scores`` written once per set of inputs and read back.
+
+    Scoring, borrowing, cold start and its NOT IN test all read the live score
+    rows; materialising them means the score table is scanned once per refresh
+    instead of once per branch.
+    """
+    key = ("live_scores", id(policy))
+    if key not in inputs.derived:
+        inputs.derived[key] = materialize(inputs.spark, active_model_scores(inputs, policy), "live_scores")
+    return inputs.derived[key]
+
+
 def _with_line(scores: DataFrame, policy: Policy) -> DataFrame:
     return scores.withColumn("line", line_of_unit("unit_name", policy))
 
@@ -126,13 +140,13 @@ def borrow_skills(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 def scored_agent_vdns(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Live score rows expanded to every VDN of their unit, with the unit's product line."""
-    rows = _with_line(active_model_scores(inputs, policy), policy)
+    rows = _with_line(live_scores(inputs, policy), policy)
     return expand_routes(rows, inputs.vdn_routes).select(*SCORE_COLUMNS, "vdn", "line")
 
 
 def scored_agent_skills(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Expanded score rows with the agent's own skill rows on the unit's line."""
-    rows = attach_skills(_with_line(active_model_scores(inputs, policy), policy), inputs.agent_skills)
+    rows = attach_skills(_with_line(live_scores(inputs, policy), policy), inputs.agent_skills)
     return expand_routes(rows, inputs.vdn_routes).select(*SKILL_ROW_COLUMNS)
 
 
@@ -146,7 +160,7 @@ def borrowed_rows(scores: DataFrame, skills: DataFrame, routes: DataFrame,
 
 def ftth_skill_borrowing(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Expanded, skilled score rows after FTTH rows borrow a Mobile or Fixe skill."""
-    return borrowed_rows(active_model_scores(inputs, policy), inputs.agent_skills, inputs.vdn_routes, policy)
+    return borrowed_rows(live_scores(inputs, policy), inputs.agent_skills, inputs.vdn_routes, policy)
 
 
 def with_matrix_priority(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

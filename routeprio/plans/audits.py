@@ -217,7 +217,8 @@ SELECT * FROM agent_skills WHERE agent_id IN (SELECT agent_id FROM mp WHERE prio
 def percentile_band_distribution(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rows and agents per percentile band of each live model, by the line's own edges."""
     scores = ops.active_model_scores(load_inputs(spark, base_dir), policy).where(F.col("agent_id").isNotNull())
-    band = line_band(line_of_unit("unit_name", policy), "percentile", policy)
+    scores = scores.withColumn("_line", line_of_unit("unit_name", policy))
+    band = line_band("_line", "percentile", policy)
     return scores.groupBy("model_id", "unit_name", band.alias("band")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("agent_id").alias("agents"))
 

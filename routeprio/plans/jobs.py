@@ -21,7 +21,7 @@ from routeprio.operators import scoring as ops
 from routeprio.plans.calls import distinct_calls
 from routeprio.plans.reference_sql import FRESH_CTES, LIVE_CTES, UNIT_OF_LINE, with_ctes
 from routeprio.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from routeprio.sources.store import VersionedTable, run_folder
+from routeprio.sources.store import VersionedTable, materialize, run_folder
 from routeprio.sources.tables import load_inputs, read_table
 
 # --- the refresh --------------------------------------------------------------
@@ -60,11 +60,12 @@ def refresh(spark: SparkSession, base_dir: str, target_root: str, as_of: date =
     current = store.read() if store.exists() else inputs.agent_priorities
 
     observations: dict[str, Observation] = {}
-    live = _counted(ops.active_model_scores(inputs, policy), "active_model_scores", observations)
+    live_rows = _counted(ops.active_model_scores(inputs, policy), "active_model_scores", observations)
+    live = materialize(spark, live_rows, "live_scores")
     scored_rows = ops.with_fallback(ops.with_matrix_priority(
         ops.borrowed_rows(live, inputs.agent_skills, inputs.vdn_routes, policy), policy), policy)
     scored_rows = _counted(scored_rows, "scored_priorities", observations)
-    unknown = _counted(cold_ops.unknown_agents(inputs, as_of, policy, live_scores=live), "unknown_agents",
+    unknown = _counted(cold_ops.unknown_agents(inputs, as_of, policy, live=live), "unknown_agents",
                        observations)
     cold = _counted(cold_ops.skill_only_priorities(unknown, inputs.vdn_routes, policy), "cold_start_priorities",
                     observations)
@@ -159,7 +160,7 @@ def stage_snapshot_tables(spark: SparkSession, base_dir: str, as_of: date = DEFA
                     ops.borrowed_rows(live, inputs.agent_skills, inputs.vdn_routes, policy))
     matrix = save("matrix_priority", ops.with_matrix_priority(borrowed, policy))
     scored = save("scored_priorities", ops.with_fallback(matrix, policy))
-    unknown = save("unknown_agents", cold_ops.unknown_agents(inputs, as_of, policy, live_scores=live))
+    unknown = save("unknown_agents", cold_ops.unknown_agents(inputs, as_of, policy, live=live))
     cold = save("cold_start_priorities", cold_ops.skill_only_priorities(unknown, inputs.vdn_routes, policy))
     save("fresh_priority_rows", publish_ops.fresh_priority_rows(inputs, as_of, policy, scored=scored, cold=cold))
 

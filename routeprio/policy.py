@@ -122,6 +122,10 @@ class Policy:
     def unit_of_line(self) -> dict[str, str]:
         return {line: unit for unit, line in self.unit_lines.items()}
 
+    def matrix_skills(self) -> dict[str, tuple[str, ...]]:
+        """The skills the matrix ranks on each line."""
+        return {line: tuple(rules.priorities) for line, rules in self.matrix.items()}
+
 
 DEFAULT_POLICY = Policy()
 

@@ -52,6 +52,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/routeprio/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once to a new folder under the work root and read it back.
+
+    Used for an intermediate result that several branches of a plan read: it
+    is computed once, the lineage is cut (a lost executor recomputes from the
+    written files, not from the sources), and the read-back carries exact size
+    statistics for the optimizer's broadcast decisions.
+    """
+    path = f"{run_folder(spark, 'stages')}/{name}"
+    frame.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 class VersionedTable:
     """A Parquet table with atomic, numbered versions under ``root``."""
 

@@ -80,6 +80,8 @@ class Inputs:
         self.base_dir = base_dir
         self.validate = validate
         self._frames: dict[str, DataFrame] = {}
+        # Intermediate results computed once per set of inputs (see operators.scoring.live_scores).
+        self.derived: dict[object, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Inputs":

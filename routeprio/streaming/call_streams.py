@@ -142,7 +142,7 @@ def streaming_cold_start_candidates(spark: SparkSession, base_dir: str, policy:
     """
     inputs = load_inputs(spark, base_dir)
     skilled_staff = inputs.agent_skills.where(is_staff("agent_id", policy)).select("agent_id").distinct()
-    eligible = null_aware_anti_join(skilled_staff, ops.active_model_scores(inputs, policy), "agent_id")
+    eligible = null_aware_anti_join(skilled_staff, ops.live_scores(inputs, policy), "agent_id")
     calls = call_stream(spark, base_dir, max_files_per_trigger)
     flagged = calls.where(is_staff("agent_id", policy) & is_unknown_call(policy)).select("agent_id", "call_time")
     first = (flagged.join(eligible, "agent_id", "left_semi")
