@@ -169,6 +169,41 @@ WHERE call_time > {DEFAULT_CUTOFF} AND upper(sensor_key) = 'TLS' AND unknown_age
 GROUP BY agent_id"""
 
 
+def unknown_agent_backlog(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per call day, agents flagged unknown on recent TLS calls whom cold start cannot place.
+
+    ``reason`` is ``no_staff_prefix`` for an id without the staff prefix (or no
+    id at all) and ``no_skill_row`` for staff without any skill row.  ``calls``
+    counts distinct call ids.  The distinct count is planned as a partial
+    aggregate on (agent, day, call) first, so a shared login holding most of the
+    calls is spread by call id before its per-day counts are summed.
+    """
+    inputs = load_inputs(spark, base_dir)
+    calls = cold_ops.recent_unknown_calls(inputs.call_evals, as_of, policy)
+    daily = (calls.groupBy("agent_id", F.to_date("call_time").alias("call_date"))
+             .agg(F.countDistinct("call_id").alias("calls")))
+    # One pass over the call log: the daily rows are marked by a left join with
+    # the skilled staff ids instead of being split into two scanned branches.
+    skilled = (inputs.agent_skills.where(is_staff("agent_id", policy))
+               .select("agent_id").distinct().withColumn("_skilled", F.lit(True)))
+    staff = F.coalesce(is_staff("agent_id", policy), F.lit(False))
+    reason = F.when(staff, F.lit("no_skill_row")).otherwise(F.lit("no_staff_prefix"))
+    return (daily.join(skilled, "agent_id", "left").where(F.col("_skilled").isNull())
+            .select("agent_id", reason.alias("reason"), "call_date", "calls"))
+
+
+UNKNOWN_AGENT_BACKLOG_SQL = f"""
+SELECT agent_id,
+       CASE WHEN starts_with(agent_id, '4') THEN 'no_skill_row' ELSE 'no_staff_prefix' END AS reason,
+       CAST(call_time AS DATE) AS call_date, count(DISTINCT call_id) AS calls
+FROM call_evals
+WHERE call_time > {DEFAULT_CUTOFF} AND upper(sensor_key) = 'TLS' AND unknown_agent = 1
+  AND NOT coalesce(starts_with(agent_id, '4')
+                   AND agent_id IN (SELECT agent_id FROM agent_skills WHERE agent_id IS NOT NULL), false)
+GROUP BY agent_id, CAST(call_time AS DATE)"""
+
+
 def uncovered_call_vdns(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Routing numbers taking calls that no live routed unit serves."""
     inputs = load_inputs(spark, base_dir)

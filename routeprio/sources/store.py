@@ -31,8 +31,10 @@ class CommitConflict(RuntimeError):
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs may write to: the session's ``spark.checkpoint.dir``.
 
-    Only a local-mode session without that setting gets a fresh local folder
-    (and the setting is filled in); a cluster session must name a shared one.
+    A session without that setting uses the context's checkpoint folder if one
+    was set.  Only a local-mode session with neither gets a fresh local folder
+    (made the checkpoint folder, since the static setting cannot change once
+    the session runs); a cluster session must name a shared one.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -42,7 +44,6 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="routeprio-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
