@@ -92,6 +92,35 @@ UNION ALL
 SELECT * FROM fresh WHERE NOT coalesce(agent_id IN ('-1', '!') AND vdn IS NOT NULL, false)""")
 
 
+def refresh_stage_counts(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
+                         policy: Policy = DEFAULT_POLICY, target_root: str | None = None) -> DataFrame:
+    """Run the whole refresh and return the row count of each of its stages, in run order.
+
+    The counts are observed metrics gathered while the refresh job runs, so they
+    cost no extra pass over the data; a truncated feed or an empty stage shows
+    up here before routing reads the new table.  Like any metric gathered inside
+    a job, a stage that Spark re-executes after losing an executor may be
+    counted again, so treat a count as an alert signal; the published table
+    itself is exact.
+    """
+    root = target_root or run_folder(spark, "agent_priorities")
+    report = refresh(spark, base_dir, root, as_of, policy)
+    rows = [(step, stage, count) for step, (stage, count) in enumerate(report.stage_rows.items())]
+    return spark.createDataFrame(rows, "step INT, stage STRING, rows BIGINT")
+
+
+REFRESH_STAGE_COUNTS_SQL = with_ctes(FRESH_CTES + """,
+published AS (SELECT * FROM agent_priorities WHERE vdn IS NULL
+              UNION ALL SELECT * FROM fresh WHERE NOT coalesce(agent_id IN ('-1', '!') AND vdn IS NOT NULL, false))""",
+"""
+SELECT 0 AS step, 'active_model_scores' AS stage, count(*) AS rows FROM ams
+UNION ALL SELECT 1, 'scored_priorities', count(*) FROM sp
+UNION ALL SELECT 2, 'unknown_agents', count(*) FROM unknown
+UNION ALL SELECT 3, 'cold_start_priorities', count(*) FROM cold
+UNION ALL SELECT 4, 'fresh_priority_rows', count(*) FROM fresh
+UNION ALL SELECT 5, 'agent_priorities', count(*) FROM published""")
+
+
 def priority_changes(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per agent and routed VDN: the old and new best priority and the kind of change."""

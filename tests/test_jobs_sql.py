@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
     pytest.param(jobs.refresh_agent_priorities, jobs.REFRESH_AGENT_PRIORITIES_SQL, id="refresh_agent_priorities"),
+    pytest.param(jobs.refresh_stage_counts, jobs.REFRESH_STAGE_COUNTS_SQL, id="refresh_stage_counts"),
     pytest.param(jobs.priority_changes, jobs.PRIORITY_CHANGES_SQL, id="priority_changes"),
     pytest.param(jobs.daily_cold_start_backfill, jobs.DAILY_COLD_START_BACKFILL_SQL, id="daily_cold_start_backfill"),
     pytest.param(jobs.call_evals_ingest, jobs.CALL_EVALS_INGEST_SQL, id="call_evals_ingest"),
