@@ -8,7 +8,7 @@ stopped run never leaves a half-written table behind and a rerun is safe.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -201,6 +201,50 @@ def stage_snapshot_tables(spark: SparkSession, base_dir: str, as_of: date = DEFA
     return summary
 
 
+# --- priority history -------------------------------------------------------------
+
+
+def agent_priority_history(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
+                           policy: Policy = DEFAULT_POLICY, runs: int = 3,
+                           target_root: str | None = None) -> DataFrame:
+    """Per agent and routed VDN, the best priority each of the last ``runs`` refreshes published.
+
+    With ``target_root`` naming an existing priority table, its last ``runs``
+    committed versions are read as they are.  Otherwise the refresh runs once
+    per day for the ``runs`` days ending at ``as_of`` into a new table, each run
+    committing one version, and those versions are read back.
+    ``previous_priority`` is the pair's priority in the version before (NULL if
+    it was not routed then), so a reader sees how routing moved.
+
+    All versions are unioned first and reduced by one aggregate on
+    (agent, VDN, version); the window that follows holds at most ``runs`` rows
+    per pair.
+    """
+    if runs < 1:
+        raise ValueError("runs must be at least 1")
+    root = target_root
+    if root is None:
+        root = run_folder(spark, "agent_priorities")
+        for back in range(runs - 1, -1, -1):
+            refresh(spark, base_dir, root, as_of - timedelta(days=back), policy)
+    table = VersionedTable(spark, root, schemas.AGENT_PRIORITIES)
+    kept = table.versions()[-runs:]
+    if not kept:
+        raise FileNotFoundError(f"no committed version under {root}")
+    routed = None
+    for version in kept:
+        rows = (table.read(version).where(F.col("vdn").isNotNull())
+                .select("agent_id", "vdn", "virtual_priority", F.lit(version).alias("version")))
+        routed = rows if routed is None else routed.unionByName(rows)
+    best = routed.groupBy("agent_id", "vdn", "version").agg(F.min("virtual_priority").alias("virtual_priority"))
+    # A pair absent from a version has no row there, so the version before is
+    # looked up by number, not by the previous row.
+    order = Window.partitionBy("agent_id", "vdn").orderBy("version")
+    previous = F.when(F.lag("version").over(order) == F.col("version") - 1, F.lag("virtual_priority").over(order))
+    return best.select("agent_id", "vdn", F.col("version").cast("int").alias("version"), "virtual_priority",
+                       previous.alias("previous_priority"))
+
+
 # --- cold-start backfill ----------------------------------------------------------
 
 
