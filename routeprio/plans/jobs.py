@@ -214,7 +214,8 @@ def agent_priority_history(spark: SparkSession, base_dir: str, as_of: date = DEF
     per day for the ``runs`` days ending at ``as_of`` into a new table, each run
     committing one version, and those versions are read back.
     ``previous_priority`` is the pair's priority in the version before (NULL if
-    it was not routed then), so a reader sees how routing moved.
+    it was not routed then, or for the oldest version read), so a reader sees
+    how routing moved.
 
     All versions are unioned first and reduced by one aggregate on
     (agent, VDN, version); the window that follows holds at most ``runs`` rows
