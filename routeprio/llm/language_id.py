@@ -173,6 +173,16 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.01, 10, 200), key=loss))
 
 
+def _judge(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    texts = pc.fill_null(texts, "")
+    lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    found = model.probabilities(texts)
+    best = found.argmax(axis=1)
+    languages = np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED)
+    return languages, np.where(lettered, found[np.arange(len(best)), best], 0.0)
+
+
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (the calibrated probability) of each of ``documents`` (doc_id, text).
 
@@ -181,22 +191,26 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size: features times languages
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array(model.languages, object)
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            found = model.probabilities(texts)
-            best = found.argmax(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(lettered, names[best], UNDETERMINED), pa.string()),
-                 pa.array(np.where(lettered, found[np.arange(len(best)), best], 0.0))],
-                ["doc_id", "lang_pred", "score"])
+            languages, scores = _judge(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double")
 
 
+def keep_determined(documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text has a language of at least ``least_score``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_judge(shared.value, batch.column("text"))[1] >= least_score))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def _held_out(key: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
 

@@ -148,16 +148,8 @@ def _compare(length: int, threshold: float, bands: int, width: int):
     return run
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, length: int = 5, recall: float = 0.995,
-                    block_ngrams: int = 500_000) -> DataFrame:
-    """Links all of ``documents`` (doc_id, text) whose n-gram sets have a Jaccard similarity of ``threshold`` or more.
-
-    One row a document: ``doc_id``; ``class_id``, the smallest doc_id reachable
-    over links, itself included; ``copy_of``, the smallest doc_id with an equal
-    set; ``n_links``, the other documents it is linked with directly; ``kept``,
-    true for the document that stands for its class.  Texts without words are
-    copies of each other.  Repeated rows count as documents of their own.
-    """
+def _links(documents: DataFrame, threshold: float, length: int, recall: float, block_ngrams: int) -> DataFrame:
+    """The columns of ``near_duplicates`` with text_key and component, by which keep_one tells rows and classes apart."""
     spark = documents.sparkSession
     bands, width = choose_bands(threshold, recall)
     signed = materialize(spark, signatures(documents, length, bands, width), "signatures")
@@ -184,9 +176,39 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, length: int =
                .withColumn("component", F.coalesce("component", "set_key")))
     first = classes.groupBy("component").agg(F.min("copy_of").alias("class_id"))
     classes = classes.join(first, "component").select(
-        "set_key", "class_id", "copy_of", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "set_key").join(classes, "set_key").select(
-        "doc_id", "class_id", "copy_of", "n_links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        "set_key", "component", "class_id", "copy_of", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return signed.select("doc_id", "text_key", "set_key").join(classes, "set_key").select(
+        "doc_id", "text_key", "component", "class_id", "copy_of", "n_links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
+def near_duplicates(documents: DataFrame, threshold: float = 0.8, length: int = 5, recall: float = 0.995,
+                    block_ngrams: int = 500_000) -> DataFrame:
+    """Links all of ``documents`` (doc_id, text) whose n-gram sets have a Jaccard similarity of ``threshold`` or more.
+
+    One row a document: ``doc_id``; ``class_id``, the smallest doc_id reachable
+    over links, itself included; ``copy_of``, the smallest doc_id with an equal
+    set; ``n_links``, the other documents it is linked with directly; ``kept``,
+    true for the document that stands for its class.  Texts without words are
+    copies of each other.  Repeated rows count as documents of their own.
+    """
+    return _links(documents, threshold, length, recall, block_ngrams).drop("text_key", "component")
+
+
+def keep_one(documents: DataFrame, threshold: float = 0.8, length: int = 5, recall: float = 0.995,
+             block_ngrams: int = 500_000) -> DataFrame:
+    """``documents``, with all their columns, but only one row of each class of near-duplicates.
+
+    That of the smallest doc_id stays (null last, ties by a hash of the text).
+    """
+    links = _links(documents, threshold, length, recall, block_ngrams)
+    kept = links.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("stands"))
+    kept = materialize(documents.sparkSession, kept.select(
+        F.col("stands.doc_id").alias("kept_id"), F.col("stands.text_key").alias("kept_key")), "kept")
+    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                           & (F.xxhash64("text") == F.col("kept_key")), "left_semi")
+    repeated = links.where("kept").groupBy("doc_id", "text_key").count().where("count > 1")
+    return found if repeated.isEmpty() else found.dropDuplicates(["doc_id", "text"])
 
 
 def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:

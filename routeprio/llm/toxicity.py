@@ -171,22 +171,34 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
-def _held_out(key: str) -> F.Column:
-    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+def keep_civil(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``threshold``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch.column("text")) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from the labels that are not held out; the prior is their share of toxic ones."""
-    known = labels.where(~_held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    """A model from ``labels`` (doc_id, toxic: 1 or 0); the prior is their share of toxic ones."""
+    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     confirmed = known.where("toxic = 1").select("doc_id").distinct()
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
     return train(texts.join(confirmed, "doc_id", "left_semi"), texts, prior)
 
 
+def _held_out(key: str) -> F.Column:
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Toxicity of all documents."""
+    """Toxicity of all documents, learned from the two thirds of the labels that are not held out."""
     documents = corpus.read(spark, base_dir, "documents", "doc_id", "text")
-    model = train_on_labels(documents, corpus.read(spark, base_dir, "labels", "doc_id", "toxic"))
+    labels = corpus.read(spark, base_dir, "labels", "doc_id", "toxic")
+    model = train_on_labels(documents, labels.where(~_held_out("doc_id")))
     return score(documents, model).select("doc_id", _held_out("doc_id").alias("held_out"), "score",
                                           (F.col("score") >= threshold).cast("int").alias("predicted"))
