@@ -155,7 +155,7 @@ class ByteBpe:
 def rank_file_encoder(path: str) -> tuple[PieceCache, pa.Array]:
     """An encoder and the bytes of all tokens, one of each in a worker process."""
     bpe = ByteBpe(path)
-    return PieceCache(bpe.encode_many, group_bytes=16_000_000), pa.array(bpe.tokens, pa.binary())
+    return PieceCache(bpe.encode_many, group_bytes=8_000_000), pa.array(bpe.tokens, pa.binary())
 
 
 def round_trip(documents: DataFrame, ranks: str) -> DataFrame:

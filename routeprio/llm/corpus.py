@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ def with_slices(frame: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     order of the key can run slice by slice.  Only quantiles of the key reach
     the driver.
     """
+    # Only the driver needs this; workers import the module without it.
+    from pyspark.ml.feature import Bucketizer
+
     # As doubles, neighbouring large keys may fall together, but never change their order.
     place = frame.select(F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))).alias("place"))
     rows = place.count()

@@ -13,7 +13,7 @@ from routeprio.llm.pieces import text_groups
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
 
 
-def lower_code_points(texts: pa.Array, most_bytes: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def lower_code_points(texts: pa.Array, most_bytes: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of texts as offsets and lower-case code points; null counts as empty."""
     texts = pc.fill_null(texts, "")
     for group in text_groups(texts, most_bytes):

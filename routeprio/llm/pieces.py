@@ -100,7 +100,7 @@ class PieceCache:
     """
 
     def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]],
-                 limit: int = 500_000, group_bytes: int = 8_000_000) -> None:
+                 limit: int = 250_000, group_bytes: int = 4_000_000) -> None:
         self._encode_many = encode_many
         self._limit = limit
         self._group_bytes = group_bytes
