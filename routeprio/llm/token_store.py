@@ -97,7 +97,7 @@ class TokenCodes:
 
 
 def write_store(documents: DataFrame, path: str, tokenizer: str, end_id: int,
-                rows_per_slice: int = 8_000, shard_ids: int = 4_000_000) -> None:
+                rows_per_slice: int = 1_000, shard_ids: int = 1_000_000) -> None:
     """Encodes ``documents`` (doc_id, text) and writes their store to the new folder ``path``.
 
     Every document is its ids, by a file of the ``tokenizers`` library, and
@@ -146,7 +146,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     store = spark.read.parquet(path)
     order = Window.partitionBy(F.lit(0)).orderBy("slice", "part").rowsBetween(Window.unboundedPreceding, -1)
-    # A shard holds millions of ids, so one task can add up the shards of trillions.
+    # A shard holds up to a million ids, so one task can add up the shards of trillions.
     shards = (store.select("slice", "part", F.element_at("starts", -1).alias("ids"))
               .select("slice", "part", F.coalesce(F.sum("ids").over(order), F.lit(0)).alias("before")))
 
