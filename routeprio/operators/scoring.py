@@ -66,10 +66,11 @@ def live_scores(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     rows; materialising them means the score table is scanned once per refresh
     instead of once per branch.
     """
-    key = ("live_scores", id(policy))
-    if key not in inputs.derived:
-        inputs.derived[key] = materialize(inputs.spark, active_model_scores(inputs, policy), "live_scores")
-    return inputs.derived[key]
+    made_for, frame = inputs.derived.get("live_scores", (None, None))
+    if made_for is not policy:
+        frame = materialize(inputs.spark, active_model_scores(inputs, policy), "live_scores")
+        inputs.derived["live_scores"] = (policy, frame)
+    return frame
 
 
 def _with_line(scores: DataFrame, policy: Policy) -> DataFrame:

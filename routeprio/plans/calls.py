@@ -28,7 +28,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
     """One row per call_id; copies of a call are identical rows."""
-    return calls.select(*CALL_COLUMNS).dropDuplicates(["call_id"])
+    return calls.select(*CALL_COLUMNS).distinct()
 
 
 def deduplicated_calls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,10 +42,8 @@ DEDUPLICATED_CALLS_SQL = "SELECT DISTINCT * FROM call_evals"
 def duplicate_call_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calls delivered more than once, with their number of copies."""
     calls = load_inputs(spark, base_dir).call_evals
-    grouped = calls.groupBy("call_id").agg(F.count(F.lit(1)).alias("copies"),
-                                           F.first("agent_id").alias("agent_id"),
-                                           F.first("call_time").alias("call_time"))
-    return grouped.where(F.col("copies") >= 2)
+    grouped = calls.groupBy("call_id", "agent_id", "call_time").agg(F.count(F.lit(1)).alias("copies"))
+    return grouped.where(F.col("copies") >= 2).select("call_id", "copies", "agent_id", "call_time")
 
 
 DUPLICATE_CALL_DELIVERIES_SQL = """

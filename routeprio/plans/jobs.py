@@ -8,7 +8,7 @@ stopped run never leaves a half-written table behind and a rerun is safe.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ from routeprio.functions.labels import is_unknown_call
 from routeprio.operators import cold_start as cold_ops
 from routeprio.operators import publish as publish_ops
 from routeprio.operators import scoring as ops
+from routeprio.operators.call_table import DATE, call_table, merge_calls
 from routeprio.plans.calls import distinct_calls
 from routeprio.plans.reference_sql import FRESH_CTES, LIVE_CTES, UNIT_OF_LINE, with_ctes
 from routeprio.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from routeprio.sources.store import VersionedTable, materialize, run_folder
-from routeprio.sources.tables import load_inputs, read_table
+from routeprio.sources.tables import Inputs, load_inputs, read_table
 
 # --- the refresh --------------------------------------------------------------
 
@@ -43,46 +44,60 @@ def _counted(frame: DataFrame, name: str, observations: dict[str, Observation])
     return frame.observe(observation, F.count(F.lit(1)).alias("rows"))
 
 
-def refresh(spark: SparkSession, base_dir: str, target_root: str, as_of: date = DEFAULT_AS_OF,
-            policy: Policy = DEFAULT_POLICY) -> RefreshReport:
+def _rows(frame: DataFrame, observation: Observation) -> int:
+    """The observed count, or a fresh one where the optimizer left the counted step out of the job."""
+    try:
+        return int(observation.get["rows"])
+    except Exception:  # Spark has no error of its own for a metric that was never gathered
+        return frame.count()
+
+
+def refresh(inputs: Inputs, target_root: str, as_of: date, policy: Policy = DEFAULT_POLICY) -> RefreshReport:
     """Recompute every priority and publish the new priority table under ``target_root``.
 
-    The current table is the newest committed version under ``target_root``,
-    or, before the first refresh, ``agent_priorities`` under ``base_dir``.  The
-    new table is written to a fresh folder and committed only after the write
-    succeeds.  All seven inputs are checked against their declared schemas
-    first, so a missing or mistyped feed stops the job before any work.
+    ``inputs`` come from a folder (``load_inputs``), from catalogue tables
+    (``Inputs.from_tables``) or as DataFrames.  All seven are checked against
+    their declared schemas first, so a missing or mistyped feed stops the job
+    before any work.  The current table is the newest committed version under
+    ``target_root``, or, before the first refresh, the input ``agent_priorities``.
+
+    The commit is the last step: whatever fails before it leaves the current
+    table in place, and if another writer has published since this run read the
+    table, the run fails with ``CommitConflict`` and can be repeated.
     """
-    inputs = load_inputs(spark, base_dir)
+    spark = inputs.spark
     for name in schemas.INPUTS:
         inputs.table(name)
     store = VersionedTable(spark, target_root, schemas.AGENT_PRIORITIES)
-    current = store.read() if store.exists() else inputs.agent_priorities
+    version_read = store.current_version()
+    current = inputs.agent_priorities if version_read is None else store.read(version_read)
 
     observations: dict[str, Observation] = {}
-    live_rows = _counted(ops.active_model_scores(inputs, policy), "active_model_scores", observations)
-    live = materialize(spark, live_rows, "live_scores")
-    scored_rows = ops.with_fallback(ops.with_matrix_priority(
-        ops.borrowed_rows(live, inputs.agent_skills, inputs.vdn_routes, policy), policy), policy)
-    scored_rows = _counted(scored_rows, "scored_priorities", observations)
-    unknown = _counted(cold_ops.unknown_agents(inputs, as_of, policy, live=live), "unknown_agents",
-                       observations)
-    cold = _counted(cold_ops.skill_only_priorities(unknown, inputs.vdn_routes, policy), "cold_start_priorities",
-                    observations)
-    fresh = _counted(publish_ops.fresh_priority_rows(inputs, as_of, policy, scored=scored_rows, cold=cold),
-                     "fresh_priority_rows", observations)
-    table = _counted(publish_ops.next_priority_table(current, fresh, policy), "agent_priorities", observations)
-
-    version = store.overwrite(table)
-    counts = {name: int(obs.get.get("rows", 0)) for name, obs in observations.items()}
-    return RefreshReport(target_root, version, counts)
+    frames: dict[str, DataFrame] = {}
+
+    def counted(frame: DataFrame, name: str) -> DataFrame:
+        frames[name] = frame
+        return _counted(frame, name, observations)
+
+    live = materialize(spark, counted(ops.active_model_scores(inputs, policy), "active_model_scores"), "live_scores")
+    scored_rows = counted(ops.with_fallback(ops.with_matrix_priority(
+        ops.borrowed_rows(live, inputs.agent_skills, inputs.vdn_routes, policy), policy), policy), "scored_priorities")
+    unknown = counted(cold_ops.unknown_agents(inputs, as_of, policy, live=live), "unknown_agents")
+    cold = counted(cold_ops.skill_only_priorities(unknown, inputs.vdn_routes, policy), "cold_start_priorities")
+    fresh = counted(publish_ops.fresh_priority_rows(inputs, as_of, policy, scored=scored_rows, cold=cold),
+                    "fresh_priority_rows")
+    table = counted(publish_ops.next_priority_table(current, fresh, policy), "agent_priorities")
+
+    written = store.write(table)
+    counts = {name: _rows(frames[name], observation) for name, observation in observations.items()}
+    return RefreshReport(target_root, store.commit([written], version_read), counts)
 
 
 def refresh_agent_priorities(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
                              policy: Policy = DEFAULT_POLICY, target_root: str | None = None) -> DataFrame:
     """Run the whole refresh and return the published priority table."""
     root = target_root or run_folder(spark, "agent_priorities")
-    report = refresh(spark, base_dir, root, as_of, policy)
+    report = refresh(load_inputs(spark, base_dir), root, as_of, policy)
     return VersionedTable(spark, report.table_root, schemas.AGENT_PRIORITIES).read(report.version)
 
 
@@ -104,7 +119,7 @@ def refresh_stage_counts(spark: SparkSession, base_dir: str, as_of: date = DEFAU
     itself is exact.
     """
     root = target_root or run_folder(spark, "agent_priorities")
-    report = refresh(spark, base_dir, root, as_of, policy)
+    report = refresh(load_inputs(spark, base_dir), root, as_of, policy)
     rows = [(step, stage, count) for step, (stage, count) in enumerate(report.stage_rows.items())]
     return spark.createDataFrame(rows, "step INT, stage STRING, rows BIGINT")
 
@@ -204,18 +219,13 @@ def stage_snapshot_tables(spark: SparkSession, base_dir: str, as_of: date = DEFA
 # --- priority history -------------------------------------------------------------
 
 
-def agent_priority_history(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
-                           policy: Policy = DEFAULT_POLICY, runs: int = 3,
-                           target_root: str | None = None) -> DataFrame:
+def agent_priority_history(spark: SparkSession, root: str, runs: int = 3) -> DataFrame:
     """Per agent and routed VDN, the best priority each of the last ``runs`` refreshes published.
 
-    With ``target_root`` naming an existing priority table, its last ``runs``
-    committed versions are read as they are.  Otherwise the refresh runs once
-    per day for the ``runs`` days ending at ``as_of`` into a new table, each run
-    committing one version, and those versions are read back.
-    ``previous_priority`` is the pair's priority in the version before (NULL if
-    it was not routed then, or for the oldest version read), so a reader sees
-    how routing moved.
+    Reads the last ``runs`` committed versions of the priority table under
+    ``root``.  ``previous_priority`` is the pair's priority in the version before
+    (NULL if it was not routed then, or for the oldest version read), so a
+    reader sees how routing moved.
 
     All versions are unioned first and reduced by one aggregate on
     (agent, VDN, version); the window that follows holds at most ``runs`` rows
@@ -223,11 +233,6 @@ def agent_priority_history(spark: SparkSession, base_dir: str, as_of: date = DEF
     """
     if runs < 1:
         raise ValueError("runs must be at least 1")
-    root = target_root
-    if root is None:
-        root = run_folder(spark, "agent_priorities")
-        for back in range(runs - 1, -1, -1):
-            refresh(spark, base_dir, root, as_of - timedelta(days=back), policy)
     table = VersionedTable(spark, root, schemas.AGENT_PRIORITIES)
     kept = table.versions()[-runs:]
     if not kept:
@@ -329,45 +334,27 @@ def call_evals_ingest(spark: SparkSession, base_dir: str, out_root: str | None =
     root = out_root or run_folder(spark, "call_evals_ingest")
     calls = read_table(spark, base_dir, "call_evals")
     valid = F.coalesce(F.col("unknown_agent").isin(0, 1), F.lit(False))
-    clean = distinct_calls(calls.where(valid)).withColumn("call_date", F.to_date("call_time"))
+    clean = distinct_calls(calls.where(valid)).withColumn(DATE, F.to_date("call_time"))
     quarantine = (calls.where(~valid).select("call_id").distinct()
                   .withColumn("reason", F.lit(BAD_FLAG_REASON)))
-    clean_table = VersionedTable(spark, f"{root}/clean")
-    VersionedTable(spark, f"{root}/quarantine").overwrite(quarantine)
-    clean_table.overwrite(clean, partition_by=["call_date"])
-    return clean_table.read().select(*schemas.CALL_COLUMNS, "call_date")
+    clean_table = call_table(spark, f"{root}/clean")
+    VersionedTable(spark, f"{root}/quarantine", quarantine.schema).overwrite(quarantine)
+    clean_table.overwrite(clean, partition_by=DATE)
+    return clean_table.read().select(*schemas.CALL_COLUMNS, DATE)
 
 
 CALL_EVALS_INGEST_SQL = """
 SELECT DISTINCT *, CAST(call_time AS DATE) AS call_date FROM call_evals WHERE unknown_agent IN (0, 1)"""
 
 
-def merge_calls(table: VersionedTable, batch: DataFrame) -> int:
-    """Upsert a batch of deliveries into a deduplicated call table keyed by call_id.
-
-    Only calls new to the table are written, as one appended folder.  The
-    existing table is read only on the call dates the batch touches (it is
-    partitioned by call date), so a merge costs the batch, not the history.
-    Merging the same batch again finds nothing new and commits nothing.
-    """
-    new_calls = distinct_calls(batch).withColumn("call_date", F.to_date("call_time"))
-    if table.exists():
-        existing = table.read().select("call_id", "call_date")
-        touched = existing.join(new_calls.select("call_date").distinct(), "call_date", "left_semi")
-        new_calls = new_calls.join(touched, ["call_date", "call_id"], "left_anti")
-    if table.exists() and new_calls.isEmpty():
-        return table.current_version()
-    return table.append(new_calls, partition_by=["call_date"])
-
-
 def incremental_call_merge(spark: SparkSession, base_dir: str, watermark: str = "2026-12-26 00:00:00",
                            out_root: str | None = None) -> DataFrame:
     """Build the call table from deliveries before ``watermark``, then merge the later ones."""
     root = out_root or run_folder(spark, "call_table")
     calls = read_table(spark, base_dir, "call_evals")
     cut = F.lit(watermark).cast("timestamp_ntz")
-    table = VersionedTable(spark, root)
-    merge_calls(table, calls.where(F.col("recorded_at") < cut))
+    table = call_table(spark, root)
+    merge_calls(table, calls.where(F.coalesce(F.col("recorded_at") < cut, F.lit(True))))
     merge_calls(table, calls.where(F.col("recorded_at") >= cut))
     return table.read().select(*schemas.CALL_COLUMNS)
 

@@ -49,8 +49,7 @@ ROUTED_UNIT_LINES = {
 EXCLUDED_UNIT_PATTERNS = ("%telco_france_Care%", "%root_mu%", "%catch-all-mu%", "%Retention%")
 
 # Routing numbers that take mobile calls: eight base numbers and each of them plus 10000.
-MOBILE_VDN_BASE = (1028, 1029, 1051, 1052, 1055, 1056, 1059, 1060)
-MOBILE_VDN_OFFSET = 10000
+MOBILE_VDNS = (1028, 1029, 1051, 1052, 1055, 1056, 1059, 1060, 11028, 11029, 11051, 11052, 11055, 11056, 11059, 11060)
 
 # Priority matrix: per line, the percentile bands (low to high) and per skill the
 # priority in each band.  0 is the best priority; a higher percentile is better.
@@ -95,7 +94,7 @@ class Policy:
 
     unit_lines: dict[str, str] = field(default_factory=lambda: dict(ROUTED_UNIT_LINES))
     excluded_unit_patterns: tuple[str, ...] = EXCLUDED_UNIT_PATTERNS
-    mobile_vdns: tuple[int, ...] = MOBILE_VDN_BASE + tuple(v + MOBILE_VDN_OFFSET for v in MOBILE_VDN_BASE)
+    mobile_vdns: tuple[int, ...] = MOBILE_VDNS
     fibre_line: str = "FTTH"
     mobile_line: str = "NonFTTH_Mobile"
     fixe_line: str = "NonFTTH_Fixe"

@@ -1,7 +1,7 @@
 """Tables that readers see either before or after a write, never half written.
 
-A table lives under one root folder of a shared file system (HDFS, object store
-or local disk, through Hadoop's FileSystem API):
+A table lives under one root folder of a shared file system (HDFS or
+local disk, through Hadoop's FileSystem API):
 
 * ``data/<n>-<uuid>/`` holds Parquet files written by one Spark job; a folder
   is never changed once written;
@@ -13,6 +13,9 @@ Readers take the highest commit.  A job that stops before committing leaves
 only an unreferenced data folder behind and the previous version current, so the
 job can simply be rerun.  Appends commit the previous folders plus a new one,
 so an incremental merge writes only its new rows.
+
+The file system must rename atomically, as HDFS and local disks do.  Plain object
+stores do not; there two writers could take the same version.
 """
 
 from __future__ import annotations
@@ -130,17 +133,24 @@ class VersionedTable:
 
     # -- writing ------------------------------------------------------------
 
-    def _write_data(self, frame: DataFrame, partition_by: list[str] | None) -> str:
-        version = (self.current_version() or 0) + 1
-        name = f"{version:010d}-{uuid.uuid4().hex}"
-        writer = frame.write.mode("errorifexists")
+    def write(self, frame: DataFrame, partition_by: str | None = None) -> str:
+        """Write ``frame`` to a new data folder and return its name; readers see it after ``commit`` only.
+
+        With a partition column, rows are first dealt out by it, so a day's rows
+        make few files however many tasks wrote them; large days are split.
+        """
+        name = f"{(self.current_version() or 0) + 1:010d}-{uuid.uuid4().hex}"
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/data/{name}")
+            frame.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(
+                f"{self.root}/data/{name}")
+        else:
+            frame.write.mode("errorifexists").parquet(f"{self.root}/data/{name}")
         return name
 
-    def _commit(self, names: list[str], expected_previous: int | None) -> int:
-        """Write the commit file under a hidden name, then rename it into place.
+    def commit(self, names: list[str], expected_previous: int | None) -> int:
+        """Make the named data folders the version after ``expected_previous``, the one that was read.
+
+        Write the commit file under a hidden name, then rename it into place.
 
         The rename is the commit: it either makes the whole list visible or, if
         another writer took this version number first, fails.
@@ -157,15 +167,23 @@ class VersionedTable:
             raise CommitConflict(f"version {version} of {self.root} was committed by another writer")
         return version
 
-    def overwrite(self, frame: DataFrame, partition_by: list[str] | None = None) -> int:
+    def overwrite(self, frame: DataFrame, partition_by: str | None = None) -> int:
         """Replace the table's content with ``frame``; returns the new version."""
         previous = self.current_version()
-        name = self._write_data(frame, partition_by)
-        return self._commit([name], previous)
+        return self.commit([self.write(frame, partition_by)], previous)
 
-    def append(self, frame: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Add ``frame``'s rows to the current content; returns the new version."""
+    def append(self, frame: DataFrame, partition_by: str | None = None) -> int:
+        """Add ``frame``'s rows to the current content; returns the new version.
+
+        Without rows nothing is committed, but for the first version of a table
+        with a declared schema.
+        """
         previous = self.current_version()
         kept = [folder.rsplit("/", 1)[1] for folder in self.folders(previous)]
-        name = self._write_data(frame, partition_by)
-        return self._commit(kept + [name], previous)
+        name = self.write(frame, partition_by)
+        if kept and self._data(name, frame.schema).isEmpty():
+            return previous
+        return self.commit([*kept, name], previous)
+
+    def _data(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(self.schema or schema).parquet(f"{self.root}/data/{name}")

@@ -23,40 +23,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def _same_type(found: T.DataType, declared: T.DataType) -> bool:
-    # A Parquet TIMESTAMP without time zone may be read back as either timestamp
-    # type depending on the writer's flag; both hold the same wall-clock values.
-    ts_types = (T.TimestampNTZType, T.TimestampType)
-    if isinstance(declared, T.TimestampNTZType) and isinstance(found, ts_types):
-        return True
-    return found == declared
-
-
-_checked: set[tuple[str, str]] = set()
-
-
-def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Compare the stored schema (footer metadata only) with the declared one.
-
-    A path that passed once in this application is not opened again.
-    """
-    key = (spark.sparkContext.applicationId, path)
-    if key in _checked:
-        return
-    try:
-        found = spark.read.parquet(path).schema
-    except Exception as exc:
-        raise InputSchemaError(f"cannot read input {path}: {exc}") from exc
-    stored = {f.name: f.dataType for f in found.fields}
+def check_schema(found: T.StructType, declared: T.StructType, source: str) -> None:
+    """Fail if a declared column is missing from ``found`` or has another type there."""
+    stored = {field.name: field.dataType for field in found.fields}
     for field in declared.fields:
         if field.name not in stored:
-            raise InputSchemaError(f"{path}: column {field.name!r} is missing")
-        if not _same_type(stored[field.name], field.dataType):
+            raise InputSchemaError(f"{source}: column {field.name!r} is missing")
+        if stored[field.name] != field.dataType:
             raise InputSchemaError(
-                f"{path}: column {field.name!r} is {stored[field.name].simpleString()}, "
+                f"{source}: column {field.name!r} is {stored[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
-    _checked.add(key)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = True) -> DataFrame:
@@ -64,7 +41,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = T
     declared = schemas.INPUTS[name]
     path = table_path(base_dir, name)
     if validate:
-        check_schema(spark, path, declared)
+        try:
+            found = spark.read.parquet(path).schema
+        except Exception as exc:
+            raise InputSchemaError(f"cannot read input {path}: {exc}") from exc
+        check_schema(found, declared, path)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -84,7 +65,7 @@ class Inputs:
         self.derived: dict[object, DataFrame] = {}
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Inputs":
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Inputs:
         """Inputs given as DataFrames, for example rows built in a test."""
         inputs = cls(spark, base_dir="", validate=False)
         for name, frame in frames.items():
@@ -93,6 +74,20 @@ class Inputs:
             inputs._frames[name] = frame
         return inputs
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, names: dict[str, str]) -> Inputs:
+        """Inputs read from catalogue tables: ``names`` maps each input to its table's name."""
+        frames = {}
+        for name, table in names.items():
+            declared = schemas.INPUTS[name]
+            try:
+                frame = spark.table(table)
+            except Exception as exc:
+                raise InputSchemaError(f"cannot read input table {table}: {exc}") from exc
+            check_schema(frame.schema, declared, table)
+            frames[name] = frame.select(*declared.names)
+        return cls.from_frames(spark, **frames)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.base_dir, name, validate=self.validate)

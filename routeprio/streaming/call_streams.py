@@ -1,38 +1,31 @@
 """Structured Streaming jobs over evaluated-call deliveries.
 
-Deliveries arrive as Parquet files and are read in arrival order with a file
-source.  A repeated delivery is an identical row, so it carries the same
-``recorded_at`` as the first one: de-duplicating by ``call_id`` within an
-arrival-time watermark removes every copy while keeping state bounded, and no
-call is dropped for being late by *call* time.
-
-Results are kept by a ``foreachBatch`` sink that merges each micro-batch's
-updated rows into a ``VersionedTable``: micro-batch ``n`` commits version
-``n + 1``, so a batch replayed after a failure finds its version committed and
-is skipped.  With the query's checkpoint this gives exactly-once results across
-restarts.
+Deliveries arrive as Parquet files, in any order: calls come days late, and a
+delivery may repeat at any time.  Each micro-batch is merged into a stored table
+that takes every call once, so results depend neither on the order of arrival
+nor on how files are cut into batches.  A batch replayed after a failure finds
+its calls stored and adds nothing.  No streaming state is held, and a batch
+writes only what is new; a report reads the stored table.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routeprio import schemas
 from routeprio.functions.labels import is_staff, is_unknown_call
 from routeprio.operators import scoring as ops
+from routeprio.operators.call_table import call_table, merge_calls
 from routeprio.operators.relational import null_aware_anti_join
 from routeprio.plans.reference_sql import LIVE_CTES, with_ctes
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.store import VersionedTable, run_folder
 from routeprio.sources.tables import load_inputs, table_path
 
-# How far behind the newest arrival a repeated delivery may still come in.
-DEDUP_WINDOW = "1 day"
-
-
 def call_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The call deliveries under ``base_dir`` as a stream with the declared schema."""
     path = table_path(base_dir, "call_evals")
@@ -48,49 +41,13 @@ def call_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", hadoop_path.getName()).parquet(str(hadoop_path.getParent()))
 
 
-def unique_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a call (same call_id, same arrival time).
-
-    Watermarks need a time-zone-aware timestamp; the arrival time is cast once
-    and the cast is the same for every copy of a call.
-    """
-    arrived = stream.withColumn("_arrived", F.col("recorded_at").cast("timestamp"))
-    return (arrived.withWatermark("_arrived", DEDUP_WINDOW)
-            .dropDuplicatesWithinWatermark(["call_id"]).drop("_arrived"))
-
-
-def merge_updates(table: VersionedTable, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; one commit per micro-batch."""
-    done = table.current_version() or 0
-    if done >= batch_id + 1:
-        return
-    updates = updates.persist()
-    try:
-        if table.exists():
-            old = table.read()
-            match = reduce(lambda a, b: a & b, [old[k].eqNullSafe(updates[k]) for k in keys])
-            merged = old.join(updates, match, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        table.overwrite(merged)
-    finally:
-        updates.unpersist()
-
-
-def _run(spark: SparkSession, aggregated: DataFrame, keys: list[str], name: str,
-         root: str | None) -> DataFrame:
-    root = root or run_folder(spark, f"streams/{name}")
-    table = VersionedTable(spark, f"{root}/table")
-    query = (aggregated.writeStream.outputMode("update")
-             .foreachBatch(lambda frame, batch_id: merge_updates(table, frame, keys, batch_id))
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True)
-             .queryName(f"{name}_{root.rsplit('/', 1)[-1][:8]}")
-             .start())
+def _run(stream: DataFrame, table: VersionedTable, checkpoint: str,
+         save: Callable[[VersionedTable, DataFrame], int]) -> DataFrame:
+    """Process what has arrived, micro-batch by micro-batch, and return the stored table."""
+    query = (stream.writeStream.foreachBatch(lambda frame, _: save(table, frame))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {query.exception()}")
-    return table.read()
+    return table.read() if table.exists() else stream.sparkSession.createDataFrame([], table.schema)
 
 
 def streaming_unknown_callers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -100,14 +57,13 @@ def streaming_unknown_callers(spark: SparkSession, base_dir: str, policy: Policy
     ``root`` holds the checkpoint and the result; passing the same root again
     resumes where the last run stopped.
     """
-    calls = call_stream(spark, base_dir, max_files_per_trigger)
-    flagged = unique_deliveries(calls.where(is_unknown_call(policy)))
-    per_agent = flagged.groupBy("agent_id").agg(
+    root = root or run_folder(spark, "streams/unknown_callers")
+    flagged = call_stream(spark, base_dir, max_files_per_trigger).where(is_unknown_call(policy))
+    table = call_table(spark, f"{root}/table", ["call_id", "agent_id", "call_time"])
+    return _run(flagged, table, f"{root}/checkpoint", merge_calls).groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.min("call_time").alias("first_call_time"),
         F.max("call_time").alias("last_call_time"))
-    return _run(spark, per_agent, ["agent_id"], "unknown_callers", root).select(
-        "agent_id", "calls", "first_call_time", "last_call_time")
 
 
 STREAMING_UNKNOWN_CALLERS_SQL = """
@@ -118,12 +74,12 @@ FROM call_evals WHERE upper(sensor_key) = 'TLS' AND unknown_agent = 1 GROUP BY a
 def streaming_daily_sensor_counts(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
                                   root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-day call counts by sensor, late arrivals counted on their call date."""
-    calls = unique_deliveries(call_stream(spark, base_dir, max_files_per_trigger))
-    per_day = calls.groupBy(F.to_date("call_time").alias("call_date"), F.upper("sensor_key").alias("sensor")).agg(
+    root = root or run_folder(spark, "streams/daily_sensor_counts")
+    table = call_table(spark, f"{root}/table", ["call_id", "call_time", "sensor_key", "unknown_agent"])
+    calls = _run(call_stream(spark, base_dir, max_files_per_trigger), table, f"{root}/checkpoint", merge_calls)
+    return calls.groupBy("call_date", F.upper("sensor_key").alias("sensor")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.coalesce(F.col("unknown_agent") == policy.unknown_flag, F.lit(False))).alias("unknown_calls"))
-    return _run(spark, per_day, ["call_date", "sensor"], "daily_sensor_counts", root).select(
-        "call_date", "sensor", "calls", "unknown_calls")
 
 
 STREAMING_DAILY_SENSOR_COUNTS_SQL = """
@@ -137,17 +93,25 @@ def streaming_cold_start_candidates(spark: SparkSession, base_dir: str, policy:
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Staff agents with skills but no live score, detected as their flagged calls arrive.
 
-    The eligible agents are a static frame joined to each micro-batch; the
-    stream keeps only the first flagged call time per agent.
+    The eligible agents are a static frame joined to each micro-batch, which
+    stores the first flagged call time of each agent it saw.  Storing one twice
+    does not change the smallest.
     """
+    root = root or run_folder(spark, "streams/cold_start_candidates")
     inputs = load_inputs(spark, base_dir)
     skilled_staff = inputs.agent_skills.where(is_staff("agent_id", policy)).select("agent_id").distinct()
     eligible = null_aware_anti_join(skilled_staff, ops.live_scores(inputs, policy), "agent_id")
     calls = call_stream(spark, base_dir, max_files_per_trigger)
     flagged = calls.where(is_staff("agent_id", policy) & is_unknown_call(policy)).select("agent_id", "call_time")
-    first = (flagged.join(eligible, "agent_id", "left_semi")
-             .groupBy("agent_id").agg(F.min("call_time").alias("first_flagged_at")))
-    return _run(spark, first, ["agent_id"], "cold_start_candidates", root).select("agent_id", "first_flagged_at")
+    table = VersionedTable(spark, f"{root}/table", T.StructType(
+        [schemas.CALL_EVALS["agent_id"], T.StructField("first_flagged_at", T.TimestampNTZType())]))
+
+    def first_flagged(frame: DataFrame, time: str) -> DataFrame:
+        return frame.groupBy("agent_id").agg(F.min(time).alias("first_flagged_at"))
+
+    seen = _run(flagged.join(eligible, "agent_id", "left_semi"), table, f"{root}/checkpoint",
+                lambda table, frame: table.append(first_flagged(frame, "call_time")))
+    return first_flagged(seen, "first_flagged_at")
 
 
 STREAMING_COLD_START_CANDIDATES_SQL = with_ctes(LIVE_CTES, """

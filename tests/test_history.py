@@ -1,59 +1,17 @@
-"""Priority history read back from table versions equals separate refreshes run per day."""
+"""Priority history read back from the versions of a priority table."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
 from routeprio.plans import jobs
-from routeprio.policy import DEFAULT_AS_OF
 
 
-def _best_routed(rows) -> dict:
-    best: dict = {}
-    for row in rows:
-        if row["vdn"] is None or row["virtual_priority"] is None:
-            if row["vdn"] is not None:
-                best.setdefault((row["agent_id"], row["vdn"]), None)
-            continue
-        key = (row["agent_id"], row["vdn"])
-        old = best.get(key)
-        best[key] = row["virtual_priority"] if old is None else min(old, row["virtual_priority"])
-    return best
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_history_matches_daily_refreshes(spark, request, folder):
-    base_dir = request.getfixturevalue(folder)
-    runs = 2
-    got = {(r["agent_id"], r["vdn"], r["version"]): (r["virtual_priority"], r["previous_priority"])
-           for r in jobs.agent_priority_history(spark, base_dir, runs=runs).collect()}
-
-    per_version = {}
-    for version in range(1, runs + 1):
-        day = DEFAULT_AS_OF - timedelta(days=runs - version)
-        per_version[version] = _best_routed(jobs.refresh_agent_priorities(spark, base_dir, as_of=day).collect())
-    want = {}
-    for version, best in per_version.items():
-        for (agent, vdn), priority in best.items():
-            previous = per_version.get(version - 1, {}).get((agent, vdn))
-            want[(agent, vdn, version)] = (priority, previous)
-    assert got == want
-
-
-def test_history_reads_existing_versions(spark, request, tmp_path):
-    base_dir = request.getfixturevalue("odd_dir")
-    root = str(tmp_path / "priorities")
-    for back in (2, 1, 0):
-        jobs.refresh(spark, base_dir, root, DEFAULT_AS_OF - timedelta(days=back))
-    rows = jobs.agent_priority_history(spark, base_dir, runs=2, target_root=root).collect()
-    assert rows and {r["version"] for r in rows} == {2, 3}
-
-
-def test_history_needs_a_run(spark, request):
+def test_history_needs_a_run(spark, tmp_path):
     with pytest.raises(ValueError):
-        jobs.agent_priority_history(spark, request.getfixturevalue("odd_dir"), runs=0)
+        jobs.agent_priority_history(spark, str(tmp_path), runs=0)
 
 
 def test_history_of_hand_built_versions(spark, tmp_path):
@@ -74,8 +32,8 @@ def test_history_of_hand_built_versions(spark, tmp_path):
     for rows in versions:
         table.overwrite(spark.createDataFrame(rows, schemas.AGENT_PRIORITIES))
 
-    got = {tuple(r) for r in jobs.agent_priority_history(spark, "", runs=3, target_root=root).collect()}
+    got = {tuple(r) for r in jobs.agent_priority_history(spark, root, runs=3).collect()}
     assert got == {("7", 1001, 1, 1, None), ("8", 1002, 1, 3, None), ("8", 1002, 2, 4, 3),
                    ("7", 1001, 3, 0, None), ("8", 1002, 3, 4, 4)}
-    latest_two = {tuple(r) for r in jobs.agent_priority_history(spark, "", runs=2, target_root=root).collect()}
+    latest_two = {tuple(r) for r in jobs.agent_priority_history(spark, root, runs=2).collect()}
     assert latest_two == {("8", 1002, 2, 4, None), ("7", 1001, 3, 0, None), ("8", 1002, 3, 4, 4)}
