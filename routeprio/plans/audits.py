@@ -50,10 +50,9 @@ def conflicting_priorities(spark: SparkSession, base_dir: str, as_of: date = DEF
         F.min("virtual_priority").alias("min_priority"),
         F.max("virtual_priority").alias("max_priority"),
         F.max(F.col("virtual_priority").isNull()).alias("has_null"),
-        F.countDistinct("virtual_priority").alias("_values"),
     )
-    values = F.col("_values") + F.when(F.col("has_null"), 1).otherwise(0)
-    return grouped.where(values >= 2).drop("_values")
+    return grouped.where((F.col("min_priority") < F.col("max_priority"))
+                         | (F.col("has_null") & F.col("min_priority").isNotNull()))
 
 
 CONFLICTING_PRIORITIES_SQL = with_ctes(FRESH_CTES, """
@@ -122,22 +121,22 @@ def agent_routing_profile(spark: SparkSession, base_dir: str, as_of: date = DEFA
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per agent: routed VDNs, best and worst priority, conflicting VDNs, cold start."""
     inputs = load_inputs(spark, base_dir)
-    cold = cold_ops.cold_start_priorities(inputs, as_of, policy)
-    fresh = publish_ops.fresh_priority_rows(inputs, as_of, policy, cold=cold).where(F.col("agent_id").isNotNull())
-    base = fresh.groupBy("agent_id").agg(
-        F.countDistinct("vdn").alias("vdns"),
-        F.min("virtual_priority").alias("best_priority"),
-        F.max("virtual_priority").alias("worst_priority"),
-    )
-    per_vdn = (fresh.where(F.col("vdn").isNotNull())
-               .groupBy("agent_id", "vdn").agg(F.countDistinct("virtual_priority").alias("_n")))
-    conflicts = per_vdn.groupBy("agent_id").agg(F.count_if(F.col("_n") >= 2).alias("conflicting_vdns"))
-    cold_ids = cold.where(F.col("agent_id").isNotNull()).select("agent_id").distinct() \
-        .withColumn("cold_start", F.lit(True))
-    return (base.join(conflicts, "agent_id", "left").join(cold_ids, "agent_id", "left")
-            .select("agent_id", "vdns", "best_priority", "worst_priority",
-                    F.coalesce("conflicting_vdns", F.lit(0)).cast("bigint").alias("conflicting_vdns"),
-                    F.coalesce("cold_start", F.lit(False)).alias("cold_start")))
+
+    def rows(frame: DataFrame, cold_start: bool) -> DataFrame:
+        return frame.select("agent_id", "vdn", F.col("priority").cast("int").alias("priority"),
+                            F.lit(cold_start).alias("cold_start"))
+
+    routed = rows(ops.scored_priorities(inputs, policy), False).unionByName(
+        rows(cold_ops.cold_start_priorities(inputs, as_of, policy), True)).where(F.col("agent_id").isNotNull())
+    # Repeated rows change none of these, so the rows need no distinct first.
+    per_vdn = routed.groupBy("agent_id", "vdn").agg(
+        F.min("priority").alias("best"), F.max("priority").alias("worst"), F.max("cold_start").alias("cold_start"))
+    return per_vdn.groupBy("agent_id").agg(
+        F.count("vdn").alias("vdns"),
+        F.min("best").alias("best_priority"),
+        F.max("worst").alias("worst_priority"),
+        F.count_if(F.col("vdn").isNotNull() & (F.col("best") < F.col("worst"))).alias("conflicting_vdns"),
+        F.max("cold_start").alias("cold_start"))
 
 
 AGENT_ROUTING_PROFILE_SQL = with_ctes(FRESH_CTES, """

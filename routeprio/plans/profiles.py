@@ -56,8 +56,8 @@ def conflicting_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = load_inputs(spark, base_dir).model_scores
     grouped = scores.groupBy("model_id", "agent_id").agg(
         F.min("percentile").alias("min_percentile"), F.max("percentile").alias("max_percentile"),
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("percentile").alias("_values"))
-    return grouped.where(F.col("_values") >= 2).drop("_values")
+        F.count(F.lit(1)).alias("rows"))
+    return grouped.where(F.col("min_percentile") < F.col("max_percentile"))
 
 
 CONFLICTING_MODEL_SCORES_SQL = """
