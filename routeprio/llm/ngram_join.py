@@ -205,8 +205,8 @@ def keep_one(documents: DataFrame, threshold: float = 0.8, length: int = 5, reca
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("stands"))
     kept = materialize(documents.sparkSession, kept.select(
         F.col("stands.doc_id").alias("kept_id"), F.col("stands.text_key").alias("kept_key")), "kept")
-    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                           & (F.xxhash64("text") == F.col("kept_key")), "left_semi")
+    found = documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"])
+                           & (F.xxhash64(documents["text"]) == kept["kept_key"]), "left_semi")
     repeated = links.where("kept").groupBy("doc_id", "text_key").count().where("count > 1")
     return found if repeated.isEmpty() else found.dropDuplicates(["doc_id", "text"])
 

@@ -54,6 +54,7 @@ class DigestArray:
         self.path_lengths = parts[0].view("<u8").tolist()
         self._digests, self._offsets = parts[1].view("<u8"), parts[2].view("<u8")
         self._allow, self._strings = parts[3], parts[4]
+        self._longest = int(np.diff(self._offsets).max(initial=0))
 
     def find(self, candidates: list[str]) -> np.ndarray:
         """The number of the rule equal to each candidate, or -1."""
@@ -82,6 +83,8 @@ class DigestArray:
         candidates, rows = [], []
         for row, (host, path) in enumerate(zip(hosts, paths, strict=True)):
             begins = [path[:length] for length in self.path_lengths if length <= len(path)]
+            if len(host) > self._longest:  # no rule is as long, so only its last domains can fit
+                host = host[-self._longest - 1:].partition(".")[2]
             while begins and host:
                 candidates += [host + begin for begin in begins]
                 rows += [row] * len(begins)

@@ -76,7 +76,8 @@ def _plain(url: str | None, rules: dict[str, str]) -> tuple:
 def test_url_rules_equal_plain_matching(spark):
     urls = [None, "", "no-scheme.org/x", "http://Example.ORG/es/1?a#b", "http://example.org/es", "https://a.b.example.org/en/12",
             "http://example.org/en/2", "http://x.com/de/", "http://x.com/fr/\n?", "http://com/fr/", "http://xorg/", "http://org",
-            "http://é.org/é#", "a://b://c.org/", "http://example.org:80/es/", "://", "http://ÀB.com/de/x", "http://.org/"]
+            "http://é.org/é#", "a://b://c.org/", "http://example.org:80/es/", "://", "http://ÀB.com/de/x", "http://.org/",
+            "http://" + "a." * 50_000 + "org/x", "http://" + "a" * 50_000 + ".example.org/es/", "http://" + "b" * 20 + "example.org/es/"]
     pages = spark.createDataFrame([*enumerate(urls), (None, "http://x.org/")], "page_id long, url string")
     found = {row["page_id"]: tuple(row)[1:] for row in url_filter.judge_urls(pages, url_filter.CRAWL_RULES).collect()}
     assert found == {n: _plain(url, url_filter.CRAWL_RULES) for n, url in [*enumerate(urls), (None, "http://x.org/")]}

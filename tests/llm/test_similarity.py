@@ -81,6 +81,8 @@ def test_one_row_of_each_class_stays(spark, odd_documents, odd_rows, no_document
     assert kept.columns == odd_documents.columns
     assert kept.count() == len(set(_brute_force(odd_rows, 0.8)[1]))
     assert ngram_join.keep_one(no_documents).count() == 0
+    clashing = odd_documents.withColumnsRenamed({"task": "kept_id", "number": "kept_key"})
+    assert ngram_join.keep_one(clashing).columns == clashing.columns
 
 
 def test_bands_reach_the_recall():
