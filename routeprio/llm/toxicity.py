@@ -182,13 +182,16 @@ def keep_civil(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.mapInArrow(run, documents.schema)
 
 
-def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train_on_labels(documents: DataFrame, labels: DataFrame, most_toxic: int = 8_000) -> ToxicityModel:
     """A model from ``labels`` (doc_id, toxic: 1 or 0); the prior is their share of toxic ones."""
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     confirmed = known.where("toxic = 1").select("doc_id").distinct()
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    return train(texts.join(confirmed, "doc_id", "left_semi"), texts, prior)
+    # The examples are chosen by id, so that only their ids, at most most_toxic, meet the texts.
+    found = confirmed.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = F.broadcast(corpus.bounded_sample(found, "doc_id", most_toxic))
+    return train(texts.join(chosen, "doc_id", "left_semi"), texts, prior, most_toxic)
 
 
 def _held_out(key: str) -> F.Column:
