@@ -6,14 +6,17 @@
    a substring and are close in the whole code are candidates.
 3. Candidates are gathered in groups, within which the original vectors decide.
 
-The number and width of the tables follow from the number of vectors, the
-threshold and the wanted recall.  Equal vectors are one from the start.
+Bits are taken around the centre of all vectors, so that they stay balanced if
+the vectors share a common direction.  Seen from there, the angle of two vectors
+at the threshold is the wider, the nearer they are to the centre.  The number and
+width of the tables follow from these angles, the number of vectors and the wanted
+recall.  Equal vectors are one from the start.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,10 @@ from routeprio.llm.clusters import connected_components, group_links, in_blocks,
 from routeprio.sources.store import materialize
 
 
+_CODE_BITS = 512
+_ENTRY_COST = 200
+
+
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
     """A rotation that brings the centred ``sample`` close to the corners of a cube."""
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(sample.shape[1],) * 2))[0]
@@ -34,17 +41,40 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarra
     return rotation
 
 
-def plan_tables(vectors: int, threshold: float, recall: float) -> tuple[int, int, int]:
-    """Tables, bits a table, and the most bits in which a candidate pair's whole codes may differ.
+def differing_share(distances: np.ndarray, threshold: float) -> np.ndarray:
+    """The share of bits in which two vectors of cosine ``threshold`` differ, both at a distance from the centre.
+
+    Vectors so near to the centre that this angle exceeds a right one are linked
+    with all others there at up to a right angle, so they count as at that.
+    """
+    cosines = 1 - (1 - threshold) / np.maximum(distances ** 2, 1e-12)
+    return np.arccos(np.clip(cosines, 0, 1)) / np.pi
+
+
+def plan_tables(vectors: int, differ: np.ndarray, recall: float) -> tuple[int, int]:
+    """Tables, and bits a table, with which pairs at the threshold share a bucket with probability ``recall``.
+
+    ``differ`` holds the share of differing bits for a sample of such pairs.  Of
+    all widths, that of least work is taken: wider tables have smaller buckets,
+    but more of them are needed.
+    """
+    def tables(width: int) -> int:
+        apart = 1 - (1 - differ) ** width
+        return max(2, bisect_left(range(1 << 20), recall, key=lambda count: np.mean(1 - apart ** count)))
+
+    # An entry of a table takes about as long as the comparison of _ENTRY_COST codes.
+    width = min(range(8, max(9, vectors.bit_length() + 1)), key=lambda width: tables(width) * (_ENTRY_COST + vectors / 2 ** width))
+    return tables(width), width
+
+
+def closest_cosines(bits: int) -> np.ndarray:
+    """The largest cosine that two vectors may have whose codes differ in 0, 1, ... ``bits`` bits.
 
-    Two vectors at the threshold differ in each bit with probability angle / pi.
-    A bucket holds a few unrelated vectors on average, however many there are.
+    It allows for four standard deviations (the lower end of Wilson's interval).
     """
-    differ = acos(threshold) / pi
-    width = min(60, max(8, ceil(log2(max(vectors, 1) / 8))))
-    tables = max(2, ceil(log(1 - recall) / log(1 - (1 - differ) ** width)))
-    bits = tables * width
-    return tables, width, ceil(bits * differ + 4 * sqrt(bits * differ * (1 - differ)))
+    share, spread = np.arange(bits + 1) / bits, 16 / bits
+    least = (share + spread / 2 - np.sqrt(spread * share * (1 - share) + spread ** 2 / 4)) / (1 + spread)
+    return np.cos(np.pi * np.clip(least, 0, 1))
 
 
 def _rows(column: pa.Array, dimensions: int) -> np.ndarray:
@@ -53,22 +83,25 @@ def _rows(column: pa.Array, dimensions: int) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _bucket_edges(most_bits: int):
-    """A spanning forest of the pairs of each bucket whose codes differ in at most ``most_bits`` bits."""
+def _bucket_edges(threshold: float):
+    """A spanning forest of the pairs of each bucket that by their codes may have a cosine of ``threshold``."""
+    cosines, most_apart = closest_cosines(_CODE_BITS), 2 - 2 * threshold + 1e-6
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "bucket", "left", "right"):
             nodes, blocks = batch.column("node").to_numpy(), batch.column("block").to_numpy()
             codes = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint64).reshape(len(nodes), -1)
+            distances = batch.column("distance").to_numpy()
             found = [np.zeros((0, 2), np.int64)]
             for first, end in zip(bounds, np.append(bounds[1:], len(nodes)), strict=True):
                 if end - first < 2:
                     continue
-                own = codes[first:end]
+                own, far = codes[first:end], distances[first:end]
 
                 def linked(row: int) -> np.ndarray:
                     differing = np.bitwise_count(own[row + 1:] ^ own[row]).sum(axis=1)
-                    return row + 1 + np.flatnonzero(differing <= most_bits)
+                    apart = far[row] ** 2 + far[row + 1:] ** 2 - 2 * far[row] * far[row + 1:] * cosines[differing]
+                    return row + 1 + np.flatnonzero(apart <= most_apart)
 
                 near = link_counts(nodes[first:end], np.ones(end - first, np.int64), blocks[first:end], linked)[1]
                 found.append(np.stack([nodes[first:end], near], 1)[near != nodes[first:end]])
@@ -123,29 +156,32 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float
     classes = materialize(spark, rows.where("key is not null").groupBy(F.col("key").alias("node")).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
 
-    tables, width, most_bits = plan_tables(classes.count(), threshold, recall)
     sample = corpus.bounded_sample(classes.select("node", "embedding"), "node", most_sampled).toArrow()
     sample = _rows(sample.column("embedding").combine_chunks(), dimensions)
     centre = sample.mean(axis=0)
-    turns = np.concatenate([learn_rotation(sample - centre, seed) for seed in range(-(-tables * width // dimensions))], 1)
+    tables, width = plan_tables(
+        classes.count(), differing_share(np.linalg.norm(sample - centre, axis=1), threshold), recall)
+    bits = max(_CODE_BITS, tables * width)
+    turns = np.concatenate([learn_rotation(sample - centre, seed) for seed in range(-(-bits // dimensions))], 1)
     # Neighbouring bits come from different rotations.
-    turns = turns[:, np.random.default_rng(0).permutation(turns.shape[1])[:tables * width]]
+    turns = turns[:, np.random.default_rng(0).permutation(turns.shape[1])[:bits]]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = (_rows(batch.column("embedding"), dimensions) - centre) @ turns >= 0
-            parts = bits.reshape(-1, tables, width) @ (1 << np.arange(width, dtype=np.int64))
+            centred = _rows(batch.column("embedding"), dimensions) - centre
+            signs = centred @ turns >= 0
+            parts = signs[:, :tables * width].reshape(-1, tables, width) @ (1 << np.arange(width, dtype=np.int64))
             buckets = parts * tables + np.arange(tables)
-            packed = np.packbits(bits, axis=1)
-            packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))
+            packed = np.packbits(signs[:, :_CODE_BITS], axis=1)
             ends = np.arange(0, buckets.size + 1, tables, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([row.tobytes() for row in packed], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.ravel()))], ["node", "code", "buckets"])
+                [batch.column("node"), pa.array(np.linalg.norm(centred, axis=1)),
+                 pa.array([row.tobytes() for row in packed], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.ravel()))], ["node", "distance", "code", "buckets"])
 
-    codes = classes.select("node", "embedding").mapInArrow(encode, "node long, code binary, buckets array<bigint>")
-    filed = codes.select("node", "code", F.explode("buckets").alias("bucket"), F.lit(1).alias("size"))
-    edges = in_blocks(filed, "bucket", "node", "size", block_rows).mapInArrow(_bucket_edges(most_bits), "a long, b long")
+    codes = classes.select("node", "embedding").mapInArrow(encode, "node long, distance double, code binary, buckets array<bigint>")
+    filed = codes.select("node", "distance", "code", F.explode("buckets").alias("bucket"), F.lit(1).alias("size"))
+    edges = in_blocks(filed, "bucket", "node", "size", block_rows).mapInArrow(_bucket_edges(threshold), "a long, b long")
     groups = connected_components(edges).select("node", F.col("component").alias("group"))
 
     members = classes.join(groups, "node").select("group", "node", "copies", "embedding", F.lit(1).alias("size"))

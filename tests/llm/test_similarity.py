@@ -109,3 +109,22 @@ def test_embedding_links_equal_brute_force(spark):
     for vec_id, _ in odd:
         assert tuple(found[vec_id]) == (vec_id, 0, vec_id, True)
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_embeddings_of_a_common_direction_are_found(spark):
+    source = np.random.default_rng(5)
+
+    def units(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # Any two of these vectors have a cosine of about 0.6; every second one gets a partner at 0.9 to 0.92.
+    common = units(source.normal(size=(1, 64)))
+    first = units(0.6 ** 0.5 * common + 0.4 ** 0.5 * units(source.normal(size=(3000, 64))))
+    cosines = source.uniform(0.9, 0.92, (1500, 1))
+    aside = source.normal(size=(1500, 64)) * 0.4 ** 0.5 + source.normal(size=(1500, 1)) * common
+    aside = units(aside - (aside * first[:1500]).sum(axis=1, keepdims=True) * first[:1500])
+    vectors = np.concatenate([first, cosines * first[:1500] + (1 - cosines ** 2) ** 0.5 * aside])
+    near = vectors @ vectors.T >= 0.9
+    table = spark.createDataFrame([(n, vector.tolist()) for n, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sum(row["n_links"] for row in embedding_dedup.near_duplicates(table).collect())
+    assert 0.97 <= found / (near.sum() - len(vectors)) <= 1
