@@ -86,16 +86,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
         yield held, np.array([0, held.num_rows])
 
 
-def link_counts(nodes: np.ndarray, copies: np.ndarray, blocks: np.ndarray,
+def link_counts(nodes: np.ndarray, copies: np.ndarray, blocks: np.ndarray, across: bool,
                 linked: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a pair of blocks, how many items it is linked with there, and a node it is connected with.
 
-    ``linked(i)`` gives the later rows similar to row i.  With two blocks only
-    pairs across them count.  Following the second result, all connected nodes
+    ``linked(i)`` gives the later rows similar to row i.  With ``across``, for a
+    pair of two blocks, only pairs across them count, so none if one block is
+    empty.  Following the second result, all connected nodes
     meet in one.
     """
     links, label = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    across = len(blocks) > 0 and blocks.min() != blocks.max()
     for row in range(len(nodes) - 1):
         found = linked(row)
         if across:

@@ -89,7 +89,7 @@ def _bucket_edges(threshold: float):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "bucket", "left", "right"):
-            nodes, blocks = batch.column("node").to_numpy(), batch.column("block").to_numpy()
+            nodes, blocks, left, right = (batch.column(name).to_numpy() for name in ("node", "block", "left", "right"))
             codes = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint64).reshape(len(nodes), -1)
             distances = batch.column("distance").to_numpy()
             found = [np.zeros((0, 2), np.int64)]
@@ -103,7 +103,8 @@ def _bucket_edges(threshold: float):
                     apart = far[row] ** 2 + far[row + 1:] ** 2 - 2 * far[row] * far[row + 1:] * cosines[differing]
                     return row + 1 + np.flatnonzero(apart <= most_apart)
 
-                near = link_counts(nodes[first:end], np.ones(end - first, np.int64), blocks[first:end], linked)[1]
+                near = link_counts(nodes[first:end], np.ones(end - first, np.int64), blocks[first:end],
+                                   left[first] != right[first], linked)[1]
                 found.append(np.stack([nodes[first:end], near], 1)[near != nodes[first:end]])
             a, b = np.concatenate(found).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -114,14 +115,15 @@ def _bucket_edges(threshold: float):
 def _compare(dimensions: int, threshold: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "group", "left", "right"):
-            nodes, copies, blocks = (batch.column(name).to_numpy() for name in ("node", "copies", "block"))
+            nodes, copies, blocks, left, right = (
+                batch.column(name).to_numpy() for name in ("node", "copies", "block", "left", "right"))
             vectors = _rows(batch.column("embedding"), dimensions)
             for first, end in zip(bounds, np.append(bounds[1:], len(nodes)), strict=True):
                 if end <= first:
                     continue
                 own = vectors[first:end]
                 links, near = link_counts(
-                    nodes[first:end], copies[first:end], blocks[first:end],
+                    nodes[first:end], copies[first:end], blocks[first:end], left[first] != right[first],
                     lambda row, own=own: row + 1 + np.flatnonzero(own[row + 1:] @ own[row] >= threshold))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[first:end]), pa.array(links), pa.array(near)],
                                                  ["node", "links", "near"])

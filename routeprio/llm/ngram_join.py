@@ -116,7 +116,8 @@ def _compare(length: int, threshold: float, bands: int, width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(bands, width)
         for batch, bounds in whole_groups(batches, "group", "left", "right"):
-            nodes, copies, blocks = (batch.column(name).to_numpy() for name in ("node", "copies", "block"))
+            nodes, copies, blocks, left, right = (
+                batch.column(name).to_numpy() for name in ("node", "copies", "block", "left", "right"))
             sets = list(ngram_sets(batch.column("text"), length))
             for first, end in zip(bounds, np.append(bounds[1:], batch.num_rows), strict=True):
                 if end <= first:
@@ -141,7 +142,7 @@ def _compare(length: int, threshold: float, bands: int, width: int):
                     held[ids[row]] = False
                     return later[shared >= threshold * (sizes[row] + sizes[later] - shared)]
 
-                links, near = link_counts(nodes[rows], copies[rows], blocks[rows], linked)
+                links, near = link_counts(nodes[rows], copies[rows], blocks[rows], left[first] != right[first], linked)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[rows]), pa.array(links), pa.array(near)],
                                                  ["node", "links", "near"])
 

@@ -76,6 +76,13 @@ def test_document_links_equal_brute_force(spark):
         assert found[doc_id]["kept"] == (label[place] == place)
 
 
+def test_links_count_once_if_blocks_stay_empty(spark):
+    # Two near copies each, larger together than a block: often both are dealt to the same one.
+    rows = [(2 * n + more, sentence(50 + n, 60) + " more" * more) for n in range(20) for more in (0, 1)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block_ngrams=60)
+    assert {row["doc_id"]: row["n_links"] for row in found.collect()} == dict.fromkeys(range(40), 1)
+
+
 def test_one_row_of_each_class_stays(spark, odd_documents, odd_rows, no_documents):
     kept = ngram_join.keep_one(odd_documents)
     assert kept.columns == odd_documents.columns
