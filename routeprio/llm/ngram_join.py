@@ -4,8 +4,8 @@
    Texts with equal sets are one class from here on.
 2. Signatures are cut into bands.  Classes that share a band are candidates;
    the number of bands and their width follow from the wanted recall.
-3. Candidates are gathered in groups, and all pairs of a group that share a
-   band are compared by the Jaccard similarity of their full sets.
+3. Candidates are gathered in groups, and all pairs of a group are compared by
+   the Jaccard similarity of their full sets.
 
 A third of all texts may be copies or near copies of one: copies collapse before
 anything is compared, and a large group of near copies is compared in blocks.
@@ -110,11 +110,10 @@ def signatures(documents: DataFrame, length: int, bands: int, width: int) -> Dat
         sign, "doc_id long, text_key long, set_key long, size long, bands array<bigint>")
 
 
-def _compare(length: int, threshold: float, bands: int, width: int):
+def _compare(length: int, threshold: float):
     """Counts the links between the texts of each pair of blocks."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = MinHasher(bands, width)
         for batch, bounds in whole_groups(batches, "group", "left", "right"):
             nodes, copies, blocks, left, right = (
                 batch.column(name).to_numpy() for name in ("node", "copies", "block", "left", "right"))
@@ -124,23 +123,23 @@ def _compare(length: int, threshold: float, bands: int, width: int):
                     continue
                 # A repeated row of the corpus brings its class here more than once.
                 rows = first + np.unique(nodes[first:end], return_index=True)[1]
-                own = [sets[row] for row in rows]
-                sizes = np.array([len(grams) for grams in own])
-                keys = np.stack([hasher.keys(grams) for grams in own])
-                distinct, places = np.unique(np.concatenate(own), return_inverse=True)
-                ends = np.cumsum(sizes)
-                ids = np.split(places, ends[:-1])
+                rows = rows[np.argsort([len(sets[row]) for row in rows], kind="stable")]
+                sizes = np.array([len(sets[row]) for row in rows])
+                distinct, places = np.unique(np.concatenate([sets[row] for row in rows]), return_inverse=True)
+                starts = np.append(0, np.cumsum(sizes))
                 held = np.zeros(len(distinct), bool)
 
                 def linked(row: int) -> np.ndarray:
-                    later = row + 1 + np.flatnonzero((keys[row + 1:] == keys[row]).any(axis=1))
-                    if not len(later):
-                        return later
-                    held[ids[row]] = True
-                    starts = np.append(0, np.cumsum(sizes[later])[:-1])
-                    shared = np.add.reduceat(held[np.concatenate([ids[other] for other in later])], starts, dtype=np.int64)
-                    held[ids[row]] = False
-                    return later[shared >= threshold * (sizes[row] + sizes[later] - shared)]
+                    # Even if it held this whole set, a larger one than these would not be similar enough.
+                    later = slice(row + 1, np.searchsorted(threshold * sizes, sizes[row], side="right"))
+                    if later.stop <= later.start:
+                        return np.zeros(0, np.int64)
+                    own = places[starts[row]:starts[row + 1]]
+                    held[own] = True
+                    shared = np.add.reduceat(held[places[starts[later.start]:starts[later.stop]]],
+                                             starts[later] - starts[later.start], dtype=np.int64)
+                    held[own] = False
+                    return later.start + np.flatnonzero(shared >= threshold * (sizes[row] + sizes[later] - shared))
 
                 links, near = link_counts(nodes[rows], copies[rows], blocks[rows], left[first] != right[first], linked)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[rows]), pa.array(links), pa.array(near)],
@@ -169,7 +168,7 @@ def _links(documents: DataFrame, threshold: float, length: int, recall: float, b
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("key"))
     members = members.join(texts, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
     dealt = in_blocks(members.select("group", "node", "copies", "size", "text"), "group", "node", "size", block_ngrams)
-    compared = dealt.mapInArrow(_compare(length, threshold, bands, width), "node long, links long, near long")
+    compared = dealt.mapInArrow(_compare(length, threshold), "node long, links long, near long")
     found = group_links(compared)
 
     classes = (classes.drop("bands", "stands", "size")

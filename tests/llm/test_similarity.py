@@ -83,6 +83,13 @@ def test_links_count_once_if_blocks_stay_empty(spark):
     assert {row["doc_id"]: row["n_links"] for row in found.collect()} == dict.fromkeys(range(40), 1)
 
 
+def test_all_pairs_of_a_group_are_compared(spark):
+    # With so low a recall many pairs share no band, but others gather them.
+    rows = near_copies()[:60]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.5)
+    assert [row["n_links"] for row in found.orderBy("doc_id").collect()] == _brute_force(rows, 0.8)[0]
+
+
 def test_one_row_of_each_class_stays(spark, odd_documents, odd_rows, no_documents):
     kept = ngram_join.keep_one(odd_documents)
     assert kept.columns == odd_documents.columns
