@@ -81,6 +81,12 @@ def lookback_cutoff(as_of: date | str | Column, days: int) -> Column:
     return F.date_add(as_of_col, -days).cast("timestamp_ntz")
 
 
+def last_lookback_day(time: str | Column, days: int) -> Column:
+    """The last run date whose look-back of ``days`` days still covers ``time``."""
+    day = col(time).cast("date")
+    return F.date_add(day, F.when(col(time) == day.cast("timestamp_ntz"), days - 1).otherwise(days))
+
+
 def is_unknown_call(policy: Policy) -> Column:
     """A call on the unknown-agent sensor (ignoring case, no trimming) flagged unknown."""
     return label_eq("sensor_key", policy.unknown_sensor) & (F.col("unknown_agent") == policy.unknown_flag)

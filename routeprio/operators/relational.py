@@ -45,6 +45,3 @@ def delete_where(frame: DataFrame, predicate: Column) -> DataFrame:
     """Rows that an SQL ``DELETE ... WHERE predicate`` would leave in place."""
     return frame.where(~F.coalesce(predicate, F.lit(False)))
 
-
-def count_rows(frame: DataFrame) -> Column:
-    return F.count(F.lit(1))

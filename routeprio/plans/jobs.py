@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeprio import schemas
-from routeprio.functions.labels import is_unknown_call
+from routeprio.functions.labels import is_unknown_call, last_lookback_day
 from routeprio.operators import cold_start as cold_ops
 from routeprio.operators import publish as publish_ops
 from routeprio.operators import scoring as ops
@@ -266,14 +266,12 @@ def daily_cold_start_backfill(spark: SparkSession, base_dir: str, policy: Policy
     The running total works on one row per calendar date.
     """
     inputs = load_inputs(spark, base_dir)
-    days = policy.lookback_days
     flagged = inputs.call_evals.where(is_unknown_call(policy))
     last_flag = flagged.groupBy("agent_id").agg(F.max("call_time").alias("_last_call"))
     candidates = cold_ops.unknown_agents(inputs, None, policy)
     per_agent = cold_ops.skill_only_priorities(candidates, inputs.vdn_routes, policy).groupBy("agent_id").agg(
         F.count_if(F.col("vdn").isNotNull() & F.col("priority").isNotNull()).alias("_routed"))
-    at_midnight = F.col("_last_call") == F.col("_last_call").cast("date").cast("timestamp_ntz")
-    last_day = F.date_add(F.col("_last_call").cast("date"), F.when(at_midnight, days - 1).otherwise(days))
+    last_day = last_lookback_day("_last_call", policy.lookback_days)
     span = inputs.call_evals.agg(F.date_add(F.min("call_time").cast("date"), 1).alias("d0"),
                                  F.date_add(F.max("call_time").cast("date"), 1).alias("d1"))
     d0 = span.select("d0").scalar()

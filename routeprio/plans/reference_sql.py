@@ -145,3 +145,36 @@ fresh AS (
 
 def with_ctes(ctes: str, select: str) -> str:
     return "WITH " + ctes.strip() + "\n" + select.strip()
+
+# The refresh replayed at every activation snapshot: priorities as all units ever live give them,
+# joined with the units live at each time, and cold start as seen from each time.
+_EVER_LIVE = LIVE_CTES.replace("\n                      WHERE activated_at = (SELECT t FROM latest)", "\n                      WHERE activated_at IS NOT NULL")
+HISTORY_CTES = SCORED_CTES.replace(LIVE_CTES, _EVER_LIVE) + """,
+times AS (SELECT t, row_number() OVER (ORDER BY t) AS n FROM (SELECT DISTINCT activated_at AS t FROM unit_activations
+                                                             WHERE activated_at IS NOT NULL)),
+live_at AS (SELECT DISTINCT a.activated_at AS t, u.model_id, u.unit_name
+            FROM unit_activations a JOIN live_units u ON u.unit_id = a.unit_id WHERE a.activated_at IS NOT NULL),
+scored_at AS (SELECT l.t, p.agent_id, p.vdn, p.priority FROM live_at l
+              JOIN (SELECT model_id, unit_name, agent_id, vdn, min(priority) AS priority FROM sp GROUP BY ALL) p
+              ON p.model_id = l.model_id AND p.unit_name = l.unit_name),
+complete AS (SELECT DISTINCT t FROM times WHERE t NOT IN (
+               SELECT l.t FROM live_at l WHERE NOT EXISTS (SELECT 1 FROM model_scores s WHERE s.model_id = l.model_id))),
+flagged_at AS (SELECT DISTINCT x.t, c.agent_id FROM times x JOIN complete USING (t) JOIN call_evals c
+               ON c.recorded_at < x.t AND c.call_time > CAST(CAST(x.t AS DATE) - INTERVAL 5 DAY AS TIMESTAMP)
+               WHERE upper(c.sensor_key) = 'TLS' AND c.unknown_agent = 1 AND starts_with(c.agent_id, '4')),
+unscored_at AS (SELECT f.* FROM flagged_at f ANTI JOIN (SELECT DISTINCT l.t, s.agent_id FROM live_at l
+                                                       JOIN model_scores s ON s.model_id = l.model_id) s
+                ON s.t = f.t AND s.agent_id = f.agent_id),
+cold_at AS (SELECT u.t, u.agent_id, r.vdn, CASE upper(k.line) || '/' || upper(k.skill)
+              WHEN 'FTTH/TLV_FTTH' THEN 1 WHEN 'NONFTTH_MOBILE/OR_MOBILE' THEN 1 WHEN 'NONFTTH_MOBILE/ARGENT_MOBILE' THEN 2
+              WHEN 'NONFTTH_MOBILE/METAL_MOBILE' THEN 3 WHEN 'NONFTTH_FIXE/OR_FIXE' THEN 1 WHEN 'NONFTTH_FIXE/ARGENT_FIXE' THEN 2
+              WHEN 'NONFTTH_FIXE/METAL_FIXE' THEN 3 END AS priority
+            FROM unscored_at u JOIN agent_skills k ON k.agent_id = u.agent_id
+            JOIN vdn_routes r ON upper(r.unit_name) = upper(""" + UNIT_OF_LINE.format(l="k.line") + """)),
+held AS (SELECT t, agent_id, vdn, CAST(min(priority) AS INTEGER) AS priority
+         FROM (SELECT * FROM scored_at UNION ALL SELECT * FROM cold_at)
+         WHERE vdn IS NOT NULL AND agent_id NOT IN ('-1', '!') GROUP BY ALL HAVING min(priority) IS NOT NULL),
+runs AS (SELECT h.*, x.n, x.n - row_number() OVER (PARTITION BY h.agent_id, h.vdn, h.priority ORDER BY x.n) AS run
+         FROM held h JOIN times x USING (t)),
+periods AS (SELECT agent_id, vdn, priority, min(t) AS valid_from, (SELECT y.t FROM times y WHERE y.n = max(r.n) + 1) AS valid_to
+            FROM runs r GROUP BY agent_id, vdn, priority, run)"""

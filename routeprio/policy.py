@@ -115,9 +115,6 @@ class Policy:
     # Placeholder agent ids removed from routed rows after publishing.
     sentinel_agents: tuple[str, ...] = ("-1", "!")
 
-    def line_of_unit(self) -> dict[str, str]:
-        return dict(self.unit_lines)
-
     def unit_of_line(self) -> dict[str, str]:
         return {line: unit for unit, line in self.unit_lines.items()}
 
@@ -125,6 +122,13 @@ class Policy:
         """The skills the matrix ranks on each line."""
         return {line: tuple(rules.priorities) for line, rules in self.matrix.items()}
 
+    def priority_levels(self) -> list[int]:
+        """Every priority that some rule gives, best first."""
+        given = [*self.fallback_priorities]
+        given += [value for rules in self.matrix.values() for values in rules.priorities.values() for value in values]
+        given += [value for skills in self.cold_start.values() for value in skills.values()]
+        return sorted(set(given))
+
 
 DEFAULT_POLICY = Policy()
 
