@@ -7,8 +7,10 @@ stopped run never leaves a half-written table behind and a rerun is safe.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from routeprio.operators.call_table import DATE, call_table, merge_calls
 from routeprio.plans.calls import distinct_calls
 from routeprio.plans.reference_sql import FRESH_CTES, LIVE_CTES, UNIT_OF_LINE, with_ctes
 from routeprio.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from routeprio.sources.store import VersionedTable, materialize, run_folder
+from routeprio.sources.named_table import NamedTable
+from routeprio.sources.store import VersionedTable, run_folder, temporary
 from routeprio.sources.tables import Inputs, load_inputs, read_table
 
 # --- the refresh --------------------------------------------------------------
@@ -52,7 +55,31 @@ def _rows(frame: DataFrame, observation: Observation) -> int:
         return frame.count()
 
 
-def refresh(inputs: Inputs, target_root: str, as_of: date, policy: Policy = DEFAULT_POLICY) -> RefreshReport:
+def _write_refreshed(inputs: Inputs, current: DataFrame, as_of: date, policy: Policy,
+                     write: Callable[[DataFrame], Any]) -> tuple[Any, dict[str, int]]:
+    """Write the priority table that follows ``current``; returns what ``write`` does, and each stage's rows."""
+    spark = inputs.spark
+    observations: dict[str, Observation] = {}
+    frames: dict[str, DataFrame] = {}
+
+    def counted(frame: DataFrame, name: str) -> DataFrame:
+        frames[name] = frame
+        return _counted(frame, name, observations)
+
+    live_scores = counted(ops.active_model_scores(inputs, policy), "active_model_scores")
+    with temporary(spark, live_scores, "live_scores") as live:
+        scored_rows = counted(ops.with_fallback(ops.with_matrix_priority(
+            ops.borrowed_rows(live, inputs.agent_skills, inputs.vdn_routes, policy), policy), policy), "scored_priorities")
+        unknown = counted(cold_ops.unknown_agents(inputs, as_of, policy, live=live), "unknown_agents")
+        cold = counted(cold_ops.skill_only_priorities(unknown, inputs.vdn_routes, policy), "cold_start_priorities")
+        fresh = counted(publish_ops.fresh_priority_rows(inputs, as_of, policy, scored=scored_rows, cold=cold),
+                        "fresh_priority_rows")
+        table = counted(publish_ops.next_priority_table(current, fresh, policy), "agent_priorities")
+        written = write(table)
+        return written, {name: _rows(frames[name], observation) for name, observation in observations.items()}
+
+
+def refresh(inputs: Inputs, target_root: str, as_of: date, policy: Policy = DEFAULT_POLICY, redo: bool = False) -> RefreshReport:
     """Recompute every priority and publish the new priority table under ``target_root``.
 
     ``inputs`` come from a folder (``load_inputs``), from catalogue tables
@@ -61,36 +88,44 @@ def refresh(inputs: Inputs, target_root: str, as_of: date, policy: Policy = DEFA
     before any work.  The current table is the newest committed version under
     ``target_root``, or, before the first refresh, the input ``agent_priorities``.
 
+    With ``redo``, the newest version is the result of a refresh gone wrong, for
+    example on a broken feed: the run starts from what that one had started
+    from, so that nothing of it stays.  Doing so again gives the same table.
+
     The commit is the last step: whatever fails before it leaves the current
     table in place, and if another writer has published since this run read the
     table, the run fails with ``CommitConflict`` and can be repeated.
     """
-    spark = inputs.spark
     for name in schemas.INPUTS:
         inputs.table(name)
-    store = VersionedTable(spark, target_root, schemas.AGENT_PRIORITIES)
-    version_read = store.current_version()
-    current = inputs.agent_priorities if version_read is None else store.read(version_read)
-
-    observations: dict[str, Observation] = {}
-    frames: dict[str, DataFrame] = {}
-
-    def counted(frame: DataFrame, name: str) -> DataFrame:
-        frames[name] = frame
-        return _counted(frame, name, observations)
-
-    live = materialize(spark, counted(ops.active_model_scores(inputs, policy), "active_model_scores"), "live_scores")
-    scored_rows = counted(ops.with_fallback(ops.with_matrix_priority(
-        ops.borrowed_rows(live, inputs.agent_skills, inputs.vdn_routes, policy), policy), policy), "scored_priorities")
-    unknown = counted(cold_ops.unknown_agents(inputs, as_of, policy, live=live), "unknown_agents")
-    cold = counted(cold_ops.skill_only_priorities(unknown, inputs.vdn_routes, policy), "cold_start_priorities")
-    fresh = counted(publish_ops.fresh_priority_rows(inputs, as_of, policy, scored=scored_rows, cold=cold),
-                    "fresh_priority_rows")
-    table = counted(publish_ops.next_priority_table(current, fresh, policy), "agent_priorities")
-
-    written = store.write(table)
-    counts = {name: _rows(frames[name], observation) for name, observation in observations.items()}
-    return RefreshReport(target_root, store.commit([written], version_read), counts)
+    store = VersionedTable(inputs.spark, target_root, schemas.AGENT_PRIORITIES)
+    newest = store.current_version()
+    if redo and newest is None:
+        raise ValueError(f"no refresh to redo under {target_root}")
+    base = store.base_of(newest) if redo else newest
+    current = store.read(base) if base else inputs.agent_priorities
+    written, counts = _write_refreshed(inputs, current, as_of, policy, store.write)
+    return RefreshReport(target_root, store.commit(written, newest, base or 0), counts)
+
+
+def refresh_tables(spark: SparkSession, names: dict[str, str], as_of: date, policy: Policy = DEFAULT_POLICY) -> dict[str, int]:
+    """Refresh the live priority table of a catalogue under its own name; returns each stage's rows.
+
+    ``names`` maps the seven inputs to their tables; ``agent_priorities`` is read
+    and replaced.  Whoever reads it by name sees the old rows or the new ones.  If it
+    changed while the run worked, the run fails with ``CommitConflict`` and leaves it as it is.
+    """
+    if as_of is None:
+        raise ValueError("a refresh needs a run date")
+    missing = set(schemas.INPUTS) - set(names)
+    if missing:
+        raise ValueError(f"no table named for {sorted(missing)}")
+    target = NamedTable(spark, names["agent_priorities"])
+    state = target.state()
+    inputs = Inputs.from_tables(spark, names)
+    folder, counts = _write_refreshed(inputs, inputs.agent_priorities, as_of, policy, target.write)
+    target.switch(folder, state)
+    return counts
 
 
 def refresh_agent_priorities(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF,
@@ -337,7 +372,7 @@ def call_evals_ingest(spark: SparkSession, base_dir: str, out_root: str | None =
                   .withColumn("reason", F.lit(BAD_FLAG_REASON)))
     clean_table = call_table(spark, f"{root}/clean")
     VersionedTable(spark, f"{root}/quarantine", quarantine.schema).overwrite(quarantine)
-    clean_table.overwrite(clean, partition_by=DATE)
+    clean_table.overwrite(clean)
     return clean_table.read().select(*schemas.CALL_COLUMNS, DATE)
 
 

@@ -5,7 +5,8 @@ delivery may repeat at any time.  Each micro-batch is merged into a stored table
 that takes every call once, so results depend neither on the order of arrival
 nor on how files are cut into batches.  A batch replayed after a failure finds
 its calls stored and adds nothing.  No streaming state is held, and a batch
-writes only what is new; a report reads the stored table.
+writes only the dates it has new calls of, so that any number of batches leaves one
+folder a date; a report reads the stored table.
 """
 
 from __future__ import annotations
@@ -24,7 +25,11 @@ from routeprio.operators.relational import null_aware_anti_join
 from routeprio.plans.reference_sql import LIVE_CTES, with_ctes
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.store import VersionedTable, run_folder
-from routeprio.sources.tables import load_inputs, table_path
+from routeprio.sources.tables import Inputs, load_inputs, table_path
+
+#: A stream keeps so many versions of its table, for readers that are still busy with an older one.
+KEPT_VERSIONS = 10
+
 
 def call_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The call deliveries under ``base_dir`` as a stream with the declared schema."""
@@ -42,7 +47,7 @@ def call_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int |
 
 
 def _run(stream: DataFrame, table: VersionedTable, checkpoint: str,
-         save: Callable[[VersionedTable, DataFrame], int]) -> DataFrame:
+         save: Callable[[VersionedTable, DataFrame], object]) -> DataFrame:
     """Process what has arrived, micro-batch by micro-batch, and return the stored table."""
     query = (stream.writeStream.foreachBatch(lambda frame, _: save(table, frame))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -50,6 +55,11 @@ def _run(stream: DataFrame, table: VersionedTable, checkpoint: str,
     return table.read() if table.exists() else stream.sparkSession.createDataFrame([], table.schema)
 
 
+def _merge(table: VersionedTable, batch: DataFrame) -> None:
+    merge_calls(table, batch)
+    table.clean_up(KEPT_VERSIONS)
+
+
 def streaming_unknown_callers(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
                               root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Agents whose TLS calls the evaluator flags unknown, kept current as calls arrive.
@@ -60,7 +70,7 @@ def streaming_unknown_callers(spark: SparkSession, base_dir: str, policy: Policy
     root = root or run_folder(spark, "streams/unknown_callers")
     flagged = call_stream(spark, base_dir, max_files_per_trigger).where(is_unknown_call(policy))
     table = call_table(spark, f"{root}/table", ["call_id", "agent_id", "call_time"])
-    return _run(flagged, table, f"{root}/checkpoint", merge_calls).groupBy("agent_id").agg(
+    return _run(flagged, table, f"{root}/checkpoint", _merge).groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.min("call_time").alias("first_call_time"),
         F.max("call_time").alias("last_call_time"))
@@ -76,7 +86,7 @@ def streaming_daily_sensor_counts(spark: SparkSession, base_dir: str, policy: Po
     """Running per-day call counts by sensor, late arrivals counted on their call date."""
     root = root or run_folder(spark, "streams/daily_sensor_counts")
     table = call_table(spark, f"{root}/table", ["call_id", "call_time", "sensor_key", "unknown_agent"])
-    calls = _run(call_stream(spark, base_dir, max_files_per_trigger), table, f"{root}/checkpoint", merge_calls)
+    calls = _run(call_stream(spark, base_dir, max_files_per_trigger), table, f"{root}/checkpoint", _merge)
     return calls.groupBy("call_date", F.upper("sensor_key").alias("sensor")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.coalesce(F.col("unknown_agent") == policy.unknown_flag, F.lit(False))).alias("unknown_calls"))
@@ -88,30 +98,41 @@ SELECT CAST(call_time AS DATE) AS call_date, upper(sensor_key) AS sensor, count(
 FROM call_evals GROUP BY CAST(call_time AS DATE), upper(sensor_key)"""
 
 
+def flagged_candidate_calls(calls: DataFrame, inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``agent_id`` and ``call_time`` of flagged calls of staff who have skills but no live score."""
+    skilled_staff = inputs.agent_skills.where(is_staff("agent_id", policy)).select("agent_id").distinct()
+    eligible = null_aware_anti_join(skilled_staff, ops.live_scores(inputs, policy), "agent_id")
+    flagged = calls.where(is_staff("agent_id", policy) & is_unknown_call(policy)).select("agent_id", "call_time")
+    return flagged.join(eligible, "agent_id", "left_semi")
+
+
 def streaming_cold_start_candidates(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
                                     root: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Staff agents with skills but no live score, detected as their flagged calls arrive.
 
-    The eligible agents are a static frame joined to each micro-batch, which
-    stores the first flagged call time of each agent it saw.  Storing one twice
-    does not change the smallest.
+    The eligible agents are a static frame joined to each micro-batch.  The table
+    holds one row an agent and is written anew only if a batch brings an agent or an earlier call.
     """
     root = root or run_folder(spark, "streams/cold_start_candidates")
     inputs = load_inputs(spark, base_dir)
-    skilled_staff = inputs.agent_skills.where(is_staff("agent_id", policy)).select("agent_id").distinct()
-    eligible = null_aware_anti_join(skilled_staff, ops.live_scores(inputs, policy), "agent_id")
-    calls = call_stream(spark, base_dir, max_files_per_trigger)
-    flagged = calls.where(is_staff("agent_id", policy) & is_unknown_call(policy)).select("agent_id", "call_time")
+    flagged = flagged_candidate_calls(call_stream(spark, base_dir, max_files_per_trigger), inputs, policy)
     table = VersionedTable(spark, f"{root}/table", T.StructType(
         [schemas.CALL_EVALS["agent_id"], T.StructField("first_flagged_at", T.TimestampNTZType())]))
 
-    def first_flagged(frame: DataFrame, time: str) -> DataFrame:
-        return frame.groupBy("agent_id").agg(F.min(time).alias("first_flagged_at"))
-
-    seen = _run(flagged.join(eligible, "agent_id", "left_semi"), table, f"{root}/checkpoint",
-                lambda table, frame: table.append(first_flagged(frame, "call_time")))
-    return first_flagged(seen, "first_flagged_at")
+    def save(table: VersionedTable, frame: DataFrame) -> None:
+        found = frame.groupBy("agent_id").agg(F.min("call_time").alias("first_flagged_at"))
+        if table.exists():
+            held = table.read()
+            known = held.select(F.col("agent_id").alias("_held"), F.col("first_flagged_at").alias("_since"))
+            if found.join(known, (F.col("agent_id") == F.col("_held")) & (F.col("_since") <= F.col("first_flagged_at")),
+                          "left_anti").isEmpty():
+                return
+            found = held.unionByName(found).groupBy("agent_id").agg(F.min("first_flagged_at").alias("first_flagged_at"))
+        table.overwrite(found)
+        table.clean_up(KEPT_VERSIONS)
+
+    return _run(flagged, table, f"{root}/checkpoint", save)
 
 
 STREAMING_COLD_START_CANDIDATES_SQL = with_ctes(LIVE_CTES, """
