@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routeprio import schemas
-from routeprio.functions.labels import is_staff, is_unknown_call
+from routeprio.functions.labels import is_staff, is_unknown_call, unit_of_line
 from routeprio.operators import scoring as ops
 from routeprio.operators.call_table import call_table, merge_calls
+from routeprio.operators.cold_start import skill_only_priorities
+from routeprio.operators.publish import stamp
 from routeprio.operators.relational import null_aware_anti_join
-from routeprio.plans.reference_sql import LIVE_CTES, with_ctes
+from routeprio.plans.reference_sql import LIVE_CTES, UNIT_OF_LINE, with_ctes
 from routeprio.policy import DEFAULT_POLICY, Policy
-from routeprio.sources.store import VersionedTable, run_folder
+from routeprio.sources.store import VersionedTable, run_folder, temporary
 from routeprio.sources.tables import Inputs, load_inputs, table_path
 
 #: A stream keeps so many versions of its table, for readers that are still busy with an older one.
@@ -142,3 +144,59 @@ WHERE starts_with(agent_id, '4') AND upper(sensor_key) = 'TLS' AND unknown_agent
   AND agent_id NOT IN (SELECT agent_id FROM ams)
 GROUP BY agent_id""")
 
+
+#: The priority table is stored in so many parts by agent; an update writes only those of its agents.
+PARTS = 64
+
+
+def streaming_priority_updates(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY,
+                               root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The priority table, in which unknown agents get their skill-only priorities as soon as a flagged call arrives.
+
+    They replace all routed rows of the agent at once: each micro-batch commits one
+    new version.  Rows placed so are marked in the stored table, so that an
+    agent is placed once, however often they call and whatever batch is run again.
+    """
+    root = root or run_folder(spark, "streams/priority_updates")
+    inputs = load_inputs(spark, base_dir)
+    table = VersionedTable(spark, f"{root}/table", T.StructType(
+        [*schemas.AGENT_PRIORITIES, T.StructField("placed", T.BooleanType()), T.StructField("part", T.IntegerType())]), "part")
+
+    def stored(rows: DataFrame, placed: bool) -> DataFrame:
+        return rows.select(*schemas.PRIORITY_COLUMNS, F.lit(placed).alias("placed"),
+                           F.pmod(F.xxhash64("agent_id"), F.lit(PARTS)).cast("int").alias("part"))
+
+    def save(table: VersionedTable, calls: DataFrame) -> None:
+        known = table.read().where("placed").select("agent_id")
+        with temporary(spark, calls.select("agent_id").distinct().join(known, "agent_id", "left_anti"), "found") as found:
+            if found.isEmpty():
+                return
+            skills = inputs.agent_skills.join(found, "agent_id", "left_semi").withColumn("unit_name", unit_of_line("line", policy))
+            fresh = stamp(skill_only_priorities(skills, inputs.vdn_routes, policy), inputs, policy)
+            # At most PARTS numbers; as literals they select folders before anything is read.
+            parts = [row["part"] for row in stored(fresh, True).select("part").distinct().collect()]
+            held = table.read().where(F.col("part").isin(parts))
+            replaced = found.select(F.col("agent_id").alias("_found"))
+            kept = held.join(replaced, (F.col("agent_id") == F.col("_found")) & F.col("vdn").isNotNull(), "left_anti")
+            table.replace_partitions(kept.unionByName(stored(fresh, True)))
+        table.clean_up(KEPT_VERSIONS)
+
+    if not table.exists():
+        table.overwrite(stored(inputs.agent_priorities, False))
+    flagged = flagged_candidate_calls(call_stream(spark, base_dir, max_files_per_trigger), inputs, policy)
+    return _run(flagged, table, f"{root}/checkpoint", save).select(*schemas.PRIORITY_COLUMNS)
+
+
+STREAMING_PRIORITY_UPDATES_SQL = with_ctes(LIVE_CTES + """,
+found AS (SELECT DISTINCT agent_id FROM call_evals
+          WHERE starts_with(agent_id, '4') AND upper(sensor_key) = 'TLS' AND unknown_agent = 1
+            AND agent_id IN (SELECT agent_id FROM agent_skills) AND agent_id NOT IN (SELECT agent_id FROM ams)),
+placed AS (SELECT k.agent_id, r.vdn, min(CASE upper(k.line) || '/' || upper(k.skill)
+             WHEN 'FTTH/TLV_FTTH' THEN 1 WHEN 'NONFTTH_MOBILE/OR_MOBILE' THEN 1 WHEN 'NONFTTH_MOBILE/ARGENT_MOBILE' THEN 2
+             WHEN 'NONFTTH_MOBILE/METAL_MOBILE' THEN 3 WHEN 'NONFTTH_FIXE/OR_FIXE' THEN 1 WHEN 'NONFTTH_FIXE/ARGENT_FIXE' THEN 2
+             WHEN 'NONFTTH_FIXE/METAL_FIXE' THEN 3 END) AS priority
+           FROM agent_skills k JOIN found USING (agent_id)
+           LEFT JOIN vdn_routes r ON upper(r.unit_name) = upper(""" + UNIT_OF_LINE.format(l="k.line") + """) GROUP BY ALL)""", """
+SELECT * FROM agent_priorities WHERE vdn IS NULL OR agent_id NOT IN (SELECT agent_id FROM found)
+UNION ALL
+SELECT agent_id, NULL, CAST(priority AS INTEGER), (SELECT t FROM latest), 'default', vdn FROM placed""")

@@ -21,6 +21,8 @@ CASES = [
                  id="streaming_daily_sensor_counts"),
     pytest.param(call_streams.streaming_cold_start_candidates, call_streams.STREAMING_COLD_START_CANDIDATES_SQL,
                  id="streaming_cold_start_candidates"),
+    pytest.param(call_streams.streaming_priority_updates, call_streams.STREAMING_PRIORITY_UPDATES_SQL,
+                 id="streaming_priority_updates"),
 ]
 
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from routeprio.plans import audits, calls, history, priorities, profiles
+from routeprio.plans import audits, calls, history, planning, priorities, profiles
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = (priorities, audits, profiles, calls, history)
+MODULES = (priorities, audits, profiles, calls, history, planning)
 
 
 def _pairs():
