@@ -215,12 +215,14 @@ def pack(documents: DataFrame, capacity: int = 1024, tokenizer: str | None = Non
     histogram = {row["length"]: row["pieces"]
                  for row in pieces.groupBy("length").agg(F.count("*").alias("pieces")).collect()}
     lengths, first, sequences, offsets, each = _places(pack_lengths(histogram, capacity))
+    # Numbers restart at every length; after all shorter pieces, they ascend throughout.
+    shorter = np.cumsum([0, *(histogram.get(length, 0) for length in range(capacity))])
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = (lengths << 50) + first
+        bounds = shorter[lengths] + first
         for batch in batches:
             length, number = (batch.column(name).to_numpy() for name in ("length", "number"))
-            at = np.searchsorted(bounds, (length << 50) + number, "right") - 1
+            at = np.searchsorted(bounds, shorter[length] + number, "right") - 1
             ahead = number - first[at]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(sequences[at] + ahead // each[at]),

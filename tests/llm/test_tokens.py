@@ -85,14 +85,15 @@ def test_empty_tables(spark, tmp_path, no_documents):
     assert token_counts.context_limits(token_counts.length_histogram(lengths)).count() == 0
 
 
-def test_packed_pieces_fill_sequences_without_gaps(odd_documents, odd_rows, library_ids):
-    pieces = packing.pack(odd_documents, capacity=64).collect()
+@pytest.mark.parametrize("capacity", [64, 8192, 32768])
+def test_packed_pieces_fill_sequences_without_gaps(odd_documents, odd_rows, library_ids, capacity):
+    pieces = packing.pack(odd_documents, capacity=capacity).collect()
     expected = Counter()
     for doc_id, text in odd_rows:
         ids = [*library_ids("byte_bpe_50k.json", text), 2]
-        first = len(ids) % 64 or 64
-        for piece, end in enumerate(range(first, len(ids) + 1, 64)):
-            start = max(0, end - 64) if piece else 0
+        first = len(ids) % capacity or capacity
+        for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
+            start = max(0, end - capacity) if piece else 0
             expected[doc_id, piece, start, end - start, _crc(ids[start:end])] += 1
     assert Counter(tuple(row)[:5] for row in pieces) == expected
     sequences = defaultdict(list)
@@ -103,8 +104,8 @@ def test_packed_pieces_fill_sequences_without_gaps(odd_documents, odd_rows, libr
         for offset, length in sorted(places):
             assert offset == end
             end += length
-        assert end <= 64
-    assert len(sequences) <= -(-sum(row["length"] for row in pieces) // 64) * 1.05 + 1
+        assert end <= capacity
+    assert len(sequences) <= -(-sum(row["length"] for row in pieces) // capacity) * 1.05 + 1
 
 
 def _fewest(items: list[int], capacity: int) -> int:
