@@ -59,6 +59,27 @@ def test_toxicity_of_held_out_texts(spark, odd_documents):
     assert none.scores(pa.array(["any", None])).max() < 0.5
 
 
+def test_a_thousand_rare_insults_are_learned(spark):
+    source = random.Random(4)
+    insults = ["gr" + "".join(source.choices("bkmptvz", k=7)) for _ in range(1000)]  # made up for the test
+    rows = []
+    for n in range(30_000):
+        words = _text(source, "xa", 12).split()
+        rows.append((n, " ".join(words if n % 6 else [*words, *source.sample(insults, 3)])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    labels = spark.createDataFrame([(n, int(n % 6 == 0)) for n in range(24_000)], "doc_id long, toxic int")
+    found = {row["doc_id"]: row["score"] for row in toxicity.score(documents, toxicity.train_on_labels(documents, labels)).collect()}
+    held_out = range(24_000, 30_000)
+    assert np.mean([found[n] >= 0.7 for n in held_out if n % 6 == 0]) > 0.97
+    assert np.mean([found[n] >= 0.7 for n in held_out if n % 6]) < 0.01
+
+
+def test_toxicity_of_no_documents(spark, no_documents):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    model = toxicity.train_on_labels(no_documents, labels)
+    assert toxicity.score(no_documents, model).count() == toxicity.keep_civil(no_documents, model).count() == 0
+
+
 def _plain(url: str | None, rules: dict[str, str]) -> tuple:
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     cut = min([rest.find(mark) for mark in "/?#" if mark in rest], default=len(rest))
