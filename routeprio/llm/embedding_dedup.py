@@ -30,6 +30,8 @@ from routeprio.sources.store import materialize
 
 _CODE_BITS = 512
 _ENTRY_COST = 200
+#: A rotation cannot be learned from fewer vectors; these are all compared.
+_FEWEST_LEARNED = 100
 
 
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -77,9 +79,11 @@ def closest_cosines(bits: int) -> np.ndarray:
     return np.cos(np.pi * np.clip(least, 0, 1))
 
 
-def _rows(column: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors of a list column, in double precision and of length 1."""
-    found = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
+def _rows(column: pa.Array) -> np.ndarray:
+    """The vectors of a list column, all of as many components, in double precision and of length 1."""
+    found = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    # Squares of very small or large components would vanish or overflow.
+    found = found / np.abs(found).max(axis=1, keepdims=True, initial=0)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
@@ -112,16 +116,15 @@ def _bucket_edges(threshold: float):
     return run
 
 
-def _compare(dimensions: int, threshold: float):
+def _compare(threshold: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "group", "left", "right"):
             nodes, copies, blocks, left, right = (
                 batch.column(name).to_numpy() for name in ("node", "copies", "block", "left", "right"))
-            vectors = _rows(batch.column("embedding"), dimensions)
             for first, end in zip(bounds, np.append(bounds[1:], len(nodes)), strict=True):
                 if end <= first:
                     continue
-                own = vectors[first:end]
+                own = _rows(batch.column("embedding").slice(first, end - first))
                 links, near = link_counts(
                     nodes[first:end], copies[first:end], blocks[first:end], left[first] != right[first],
                     lambda row, own=own: row + 1 + np.flatnonzero(own[row + 1:] @ own[row] >= threshold))
@@ -131,46 +134,21 @@ def _compare(dimensions: int, threshold: float):
     return run
 
 
-def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.97, most_sampled: int = 20_000,
-                    block_rows: int = 2_000) -> DataFrame:
-    """Links all of ``embeddings`` (vec_id, embedding) whose cosine is ``threshold`` or more.
-
-    One row a vector: ``vec_id``; ``n_links``, the other vectors it is linked
-    with directly; ``component_id``, the smallest vec_id reachable over links,
-    itself included; ``kept``, whether that is its own.  A vector that is null,
-    zero, of another dimension than most, or that holds a null or non-finite
-    component links with nothing.  The rotations are learned on at most ``most_sampled`` vectors;
-    every vector is indexed.
-    """
-    spark = embeddings.sparkSession
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = F.coalesce(F.expr(
-        "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
-        " and exists(embedding, x -> x <> 0)"), F.lit(False))
-    rows = rows.withColumn("key", F.when(usable, F.xxhash64("embedding")))
-    usual = rows.where("key is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.lit(True).alias("kept"))
-    if usual is None:
-        return alone
-    dimensions = usual["n"]
-    rows = rows.withColumn("key", F.when(F.size("embedding") == dimensions, F.col("key")))
-    classes = materialize(spark, rows.where("key is not null").groupBy(F.col("key").alias("node")).agg(
-        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
-
+def _candidate_groups(classes: DataFrame, threshold: float, recall: float, most_sampled: int, block_rows: int) -> DataFrame:
+    """``node`` and ``group`` of vectors of one number of components that may be near another one."""
     sample = corpus.bounded_sample(classes.select("node", "embedding"), "node", most_sampled).toArrow()
-    sample = _rows(sample.column("embedding").combine_chunks(), dimensions)
+    sample = _rows(sample.column("embedding").combine_chunks())
     centre = sample.mean(axis=0)
     tables, width = plan_tables(
         classes.count(), differing_share(np.linalg.norm(sample - centre, axis=1), threshold), recall)
     bits = max(_CODE_BITS, tables * width)
-    turns = np.concatenate([learn_rotation(sample - centre, seed) for seed in range(-(-bits // dimensions))], 1)
+    turns = np.concatenate([learn_rotation(sample - centre, seed) for seed in range(-(-bits // len(centre)))], 1)
     # Neighbouring bits come from different rotations.
     turns = turns[:, np.random.default_rng(0).permutation(turns.shape[1])[:bits]]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centred = _rows(batch.column("embedding"), dimensions) - centre
+            centred = _rows(batch.column("embedding")) - centre
             signs = centred @ turns >= 0
             parts = signs[:, :tables * width].reshape(-1, tables, width) @ (1 << np.arange(width, dtype=np.int64))
             buckets = parts * tables + np.arange(tables)
@@ -184,11 +162,41 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float
     codes = classes.select("node", "embedding").mapInArrow(encode, "node long, distance double, code binary, buckets array<bigint>")
     filed = codes.select("node", "distance", "code", F.explode("buckets").alias("bucket"), F.lit(1).alias("size"))
     edges = in_blocks(filed, "bucket", "node", "size", block_rows).mapInArrow(_bucket_edges(threshold), "a long, b long")
-    groups = connected_components(edges).select("node", F.col("component").alias("group"))
+    return connected_components(edges).select("node", F.col("component").alias("group"))
+
+
+def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.97, most_sampled: int = 20_000,
+                    block_rows: int = 2_000) -> DataFrame:
+    """Links all of ``embeddings`` (vec_id, embedding) whose cosine is ``threshold`` or more.
+
+    One row a vector: ``vec_id``; ``n_links``, the other vectors it is linked
+    with directly; ``component_id``, the smallest vec_id reachable over links,
+    itself included; ``kept``, whether that is its own.  A vector that is null or
+    zero, or that holds a null or non-finite component links with nothing; others link with
+    vectors of as many components.  Repeated rows are linked like any equal vectors.
+
+    Rotations are learned on at most ``most_sampled`` vectors of each number of components; every
+    vector is indexed, but for kinds too rare to learn from, whose vectors are all compared.
+    """
+    spark = embeddings.sparkSession
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = F.coalesce(F.expr(
+        "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
+        " and exists(embedding, x -> x <> 0)"), F.lit(False))
+    rows = rows.withColumn("key", F.when(usable, F.xxhash64("embedding")))
+    classes = materialize(spark, rows.where("key is not null").groupBy(F.col("key").alias("node")).agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
+
+    components = F.size("embedding")
+    kinds = classes.groupBy(components.alias("components")).agg(F.count("*").alias("vectors"), F.min("node").alias("group"))
+    frequent = [row["components"] for row in kinds.where(F.col("vectors") >= _FEWEST_LEARNED).collect()]
+    groups = classes.join(kinds.where(F.col("vectors") < _FEWEST_LEARNED), components == F.col("components")).select("node", "group")
+    for kind in frequent:
+        groups = groups.union(_candidate_groups(classes.where(components == kind), threshold, recall, most_sampled, block_rows))
 
     members = classes.join(groups, "node").select("group", "node", "copies", "embedding", F.lit(1).alias("size"))
     compared = in_blocks(members, "group", "node", "size", block_rows).mapInArrow(
-        _compare(dimensions, threshold), "node long, links long, near long")
+        _compare(threshold), "node long, links long, near long")
     found = group_links(compared)
     linked = classes.select("node", "first", "copies").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

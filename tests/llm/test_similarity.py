@@ -125,6 +125,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_link_with_those_of_their_own_length(spark):
+    source = np.random.default_rng(6)
+    rows = []
+    for kind, (length, count) in enumerate([(16, 300), (24, 200), (8, 20), (3, 2)]):
+        vectors = source.normal(size=(count // 2, length)) * 10.0 ** source.integers(-170, 170, (count // 2, 1))
+        # Each vector comes twice, the second time longer.
+        rows += [(1000 * kind + n, (vectors[n // 2] * (1 + n % 2)).tolist()) for n in range(count)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {row["vec_id"]: row for row in embedding_dedup.near_duplicates(table, threshold=0.99).collect()}
+    assert all(tuple(found[vec_id])[1:3] == (1, vec_id - vec_id % 2) for vec_id, _ in rows)
+
+
 def test_embeddings_of_a_common_direction_are_found(spark):
     source = np.random.default_rng(5)
 
