@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from routeprio import schemas
 from routeprio.functions.labels import is_unknown_call, last_lookback_day
+from routeprio.operators import changes as change_ops
 from routeprio.operators import cold_start as cold_ops
 from routeprio.operators import publish as publish_ops
 from routeprio.operators import scoring as ops
@@ -108,6 +109,39 @@ def refresh(inputs: Inputs, target_root: str, as_of: date, policy: Policy = DEFA
     return RefreshReport(target_root, store.commit(written, newest, base or 0), counts)
 
 
+def refresh_changed(inputs: Inputs, target_root: str, as_of: date, policy: Policy = DEFAULT_POLICY) -> int:
+    """``refresh``, but priorities are computed only for agents whose inputs changed since the last such run.
+
+    The others keep what that run stored for them beside the priority table.
+    The published table is the one ``refresh`` would publish; returns its version.
+    """
+    spark = inputs.spark
+    for name in schemas.INPUTS:
+        inputs.table(name)
+    store = VersionedTable(spark, target_root, schemas.AGENT_PRIORITIES)
+    kept = VersionedTable(spark, f"{target_root.rstrip('/')}/_agents", change_ops.STATE)
+    newest, known = store.current_version(), kept.current_version()
+    current = inputs.agent_priorities if newest is None else store.read(newest)
+    with temporary(spark, ops.active_model_scores(inputs, policy), "live_scores") as live:
+        setup = change_ops.setup_digest(inputs, live, policy)
+        with temporary(spark, change_ops.agent_digests(inputs, live, as_of, policy), "digests") as agents:
+            before = kept.read(known) if known else spark.createDataFrame([], change_ops.STATE)
+            same = before.where(F.col("setup") == setup).join(agents, ["agent_id", "digest"], "left_semi")
+            changed = agents.join(same, "agent_id", "left_anti")
+            rows = change_ops.rows_of_agents(inputs, live, changed, policy).groupBy("agent_id").agg(
+                F.collect_list(F.struct("priority", "vdn")).alias("rows"))
+            renewed = changed.join(rows, "agent_id", "left").withColumn("setup", F.lit(setup))
+            kept.commit(kept.write(same.select(*change_ops.STATE.names).union(renewed.select(*change_ops.STATE.names))), known)
+        # Rows without an agent, of live models without scores, are few and always computed.
+        nobody = ops.with_fallback(ops.with_matrix_priority(ops.borrowed_rows(
+            live.where("agent_id is null"), inputs.agent_skills, inputs.vdn_routes, policy), policy), policy)
+        fresh = kept.read().select("agent_id", F.inline("rows")).union(nobody.select("agent_id", "priority", "vdn").distinct())
+        table = publish_ops.next_priority_table(current, publish_ops.stamp(fresh, inputs, policy), policy)
+        version = store.commit(store.write(table), newest, newest or 0)
+    kept.clean_up(2)
+    return version
+
+
 def refresh_tables(spark: SparkSession, names: dict[str, str], as_of: date, policy: Policy = DEFAULT_POLICY) -> dict[str, int]:
     """Refresh the live priority table of a catalogue under its own name; returns each stage's rows.
 

@@ -152,3 +152,38 @@ def test_stream_places_agents_once_whatever_the_batches(spark, tmp_path):
         for _ in range(2):  # the second run resumes and finds nothing new
             found = call_streams.streaming_priority_updates(spark, base, root=root, max_files_per_trigger=files)
             assert rows_of(found) == expected
+
+
+def test_refreshing_changed_agents_equals_a_full_refresh(spark, tmp_path, monkeypatch):
+    first = build_inputs(spark, scores41={"Fixe": 0.9}, skills41=["OR_FIXE"], no_routes_for=("Mobile",), target=TARGET)
+    tables = {name: [tuple(row) for row in first.table(name).collect()] for name in schemas.INPUTS}
+    call = tables["call_evals"][0]
+    # Agent 42 becomes known by skill and call; then each input changes, is repeated, or loses rows.
+    steps = [
+        ({}, {"41", "900"}),
+        ({}, set()),
+        ({"agent_skills": [*tables["agent_skills"], ("42", "NonFTTH_Mobile", "OR_MOBILE")]}, set()),
+        ({"call_evals": [call, (2, "42", *call[2:])]}, {"42"}),
+        ({"model_scores": [*tables["model_scores"], (101, "41", 0.1)]}, {"41"}),
+        ({"agent_skills": [("42", None, "OR_MOBILE"), ("42", "NonFTTH_Fixe", None), ("42", "NonFTTH_Fixe", "OR_FIXE")]}, {"41", "42", "900"}),
+        ({"call_evals": []}, {"41"}),
+        ({"vdn_routes": tables["vdn_routes"][:2]}, {"41", "900"}),
+        ({"model_scores": [row for row in tables["model_scores"] if row[0] != 103]}, {"41", "900"}),
+        ({"unit_activations": []}, set()),
+    ]
+    computed = []
+    work = jobs.change_ops.rows_of_agents
+
+    def spy(inputs, live, agents, policy):
+        computed.append({row["agent_id"] for row in agents.collect()})
+        return work(inputs, live, agents, policy)
+
+    monkeypatch.setattr(jobs.change_ops, "rows_of_agents", spy)
+    store = {name: VersionedTable(spark, str(tmp_path / name), schemas.AGENT_PRIORITIES) for name in ("full", "changed")}
+    for change, agents in steps:
+        tables |= change
+        inputs = Inputs.from_frames(spark, **{name: spark.createDataFrame(rows, schemas.INPUTS[name]) for name, rows in tables.items()})
+        jobs.refresh(inputs, store["full"].root, AS_OF)
+        jobs.refresh_changed(inputs, store["changed"].root, AS_OF)
+        assert rows_of(store["changed"].read()) == rows_of(store["full"].read())
+        assert computed[-1] == agents, change
