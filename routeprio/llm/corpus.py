@@ -18,12 +18,16 @@ def shared_folder(spark: SparkSession) -> str:
     return work_root(spark)
 
 
+#: So many slices a shuffle partition at most, whatever the number of rows.
+_SLICES_A_PARTITION = 8
+
+
 def with_slices(frame: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     """Adds ``slice``, a number that never falls as ``key`` (integers) rises; null keys come first.
 
-    Slices hold about ``rows_per_slice`` rows each, so that work in ascending
-    order of the key can run slice by slice.  Only quantiles of the key reach
-    the driver.
+    Slices hold about ``rows_per_slice`` rows each, or more if there would be too
+    many, so that work in ascending order of the key can run slice by slice.
+    Only quantiles of the key reach the driver, as many as slices.
     """
     # Only the driver needs this; workers import the module without it.
     from pyspark.ml.feature import Bucketizer
@@ -31,7 +35,8 @@ def with_slices(frame: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     # As doubles, neighbouring large keys may fall together, but never change their order.
     place = frame.select(F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))).alias("place"))
     rows = place.count()
-    parts = max(1, -(-rows // rows_per_slice))
+    most = _SLICES_A_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(-(-rows // rows_per_slice), most))
     bounds = sorted(set(place.where("place > double('-inf')").approxQuantile(
         "place", [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
     if not bounds:
@@ -49,7 +54,7 @@ def with_next_slice_row(frame: DataFrame, key: str) -> DataFrame:
     the key; after the last row of all comes the first.
     """
     firsts = frame.groupBy("slice").agg(F.min(F.struct(key)).alias("first"))
-    # One row a slice: few enough for one task and for a broadcast.
+    # One row a slice, so a few for each shuffle partition: one task can sort them and a broadcast hold them.
     order = Window.partitionBy(F.lit(0)).orderBy("slice")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     firsts = firsts.select("slice", F.col(f"first.{key}").alias("first_key"),
