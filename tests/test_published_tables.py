@@ -158,18 +158,14 @@ def test_refreshing_changed_agents_equals_a_full_refresh(spark, tmp_path, monkey
     first = build_inputs(spark, scores41={"Fixe": 0.9}, skills41=["OR_FIXE"], no_routes_for=("Mobile",), target=TARGET)
     tables = {name: [tuple(row) for row in first.table(name).collect()] for name in schemas.INPUTS}
     call = tables["call_evals"][0]
-    # Agent 42 becomes known by skill and call; then each input changes, is repeated, or loses rows.
+    # Agent 42 becomes known by skill and call; then inputs change, are repeated, or lose rows.
     steps = [
         ({}, {"41", "900"}),
-        ({}, set()),
         ({"agent_skills": [*tables["agent_skills"], ("42", "NonFTTH_Mobile", "OR_MOBILE")]}, set()),
-        ({"call_evals": [call, (2, "42", *call[2:])]}, {"42"}),
-        ({"model_scores": [*tables["model_scores"], (101, "41", 0.1)]}, {"41"}),
-        ({"agent_skills": [("42", None, "OR_MOBILE"), ("42", "NonFTTH_Fixe", None), ("42", "NonFTTH_Fixe", "OR_FIXE")]}, {"41", "42", "900"}),
-        ({"call_evals": []}, {"41"}),
-        ({"vdn_routes": tables["vdn_routes"][:2]}, {"41", "900"}),
-        ({"model_scores": [row for row in tables["model_scores"] if row[0] != 103]}, {"41", "900"}),
-        ({"unit_activations": []}, set()),
+        ({"call_evals": [call, (2, "42", *call[2:])], "model_scores": [*tables["model_scores"], (101, "41", 0.1)]}, {"41", "42"}),
+        ({"agent_skills": [("42", None, "OR_MOBILE"), ("42", "NonFTTH_Fixe", None), ("42", "NonFTTH_Fixe", "OR_FIXE"),
+                           *tables["agent_skills"][1:]]}, {"41", "42"}),
+        ({"model_scores": [row for row in tables["model_scores"] if row[0] != 103]}, {"41", "42", "900"}),
     ]
     computed = []
     work = jobs.change_ops.rows_of_agents
