@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from routeprio.functions.labels import folded, is_routed_unit, is_sentinel, label_eq, unit_of_line
 from routeprio.operators import scoring as ops
 from routeprio.operators.cold_start import skill_only_priorities
-from routeprio.plans.reference_sql import LIVE_CTES, SCORED_CTES, UNIT_OF_LINE, with_ctes
+from routeprio.plans.reference_sql import SCORED_CTES, UNIT_OF_LINE, with_ctes
 from routeprio.policy import DEFAULT_POLICY, LineRules, Policy
 from routeprio.sources.store import VersionedTable, run_folder, temporary
 from routeprio.sources.tables import load_inputs
