@@ -1,20 +1,22 @@
 """Near-duplicate documents: a similarity join on sets of word n-grams.
 
-1. Every text becomes its set of five-word n-grams and a MinHash signature.
-   Texts with equal sets are one class from here on.
-2. Signatures are cut into bands.  Classes that share a band are candidates;
+1. Every text becomes its set of five-word n-grams and a MinHash sketch of one
+   byte a hash.  Texts with equal sets are one class from here on.
+2. Sketches are cut into bands.  Classes that share a band are candidates;
    the number of bands and their width follow from the wanted recall.
-3. Candidates are gathered in groups, and all pairs of a group are compared by
+3. Candidates whose whole sketches differ too much are ruled out.  So pages of
+   one template, which share bands by the million but are not near copies, form no group.
+4. The others are gathered in groups, and all pairs of a group are compared by
    the Jaccard similarity of their full sets.
 
 A third of all texts may be copies or near copies of one: copies collapse before
-anything is compared, and a large group of near copies is compared in blocks.
+anything is compared, and a large band or group is compared in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import ceil, log
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,16 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 256) -> tup
     return best
 
 
+def fewest_agreeing(hashes: int, threshold: float, missed: float = 1e-4) -> int:
+    """The number of equal hashes that a pair at the threshold falls short of with a probability of at most ``missed``."""
+    below = 0.0
+    for agreeing in range(hashes):
+        below += comb(hashes, agreeing) * threshold ** agreeing * (1 - threshold) ** (hashes - agreeing)
+        if below > missed:
+            return agreeing
+    return hashes
+
+
 def ngram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The distinct 64-bit n-gram hashes of each text, ascending.
 
@@ -65,49 +77,86 @@ def ngram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
 
 
 class MinHasher:
-    """Band keys of n-gram sets."""
+    """Sketches of n-gram sets, in which two sets agree at about as many places as they are similar."""
 
-    def __init__(self, bands: int, width: int) -> None:
+    def __init__(self, hashes: int) -> None:
         random = np.random.default_rng(7)
-        self._flip = random.integers(0, 1 << 32, (bands * width, 1), np.uint32)
-        self._factor = random.integers(0, 1 << 32, (bands * width, 1), np.uint32) | np.uint32(1)
-        self._shape = (bands, width)
+        self._flip = random.integers(0, 1 << 32, (hashes, 1), np.uint32)
+        self._factor = random.integers(0, 1 << 32, (hashes, 1), np.uint32) | np.uint32(1)
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """One 64-bit key a band; sets with equal minima in a band share its key."""
+    def sketch(self, grams: np.ndarray) -> bytes:
+        """The last byte of each hash's minimum; nothing for an empty set."""
         if not len(grams):
-            return np.zeros(0, np.int64)
+            return b""
         short = (grams >> np.uint64(32)).astype(np.uint32)
         minima = np.full(len(self._flip), (1 << 32) - 1, np.uint32)
         for at in range(0, len(short), 4096):
             part = short[at:at + 4096]
             np.minimum(minima, ((part ^ self._flip) * self._factor).min(axis=1), out=minima)
-        keys = np.arange(self._shape[0], dtype=np.uint64)
-        for column in minima.reshape(self._shape).T:
-            keys = scatter(keys + column)
-        return keys.view(np.int64)
+        return minima.astype(np.uint8).tobytes()
 
 
-def signatures(documents: DataFrame, length: int, bands: int, width: int) -> DataFrame:
-    """doc_id, text_key, set_key (equal for equal sets), size (n-grams) and bands of ``documents`` (doc_id, text)."""
+def signatures(documents: DataFrame, length: int, hashes: int) -> DataFrame:
+    """doc_id, text_key, set_key (equal for equal sets), size (n-grams) and sketch of ``documents`` (doc_id, text)."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = MinHasher(bands, width)
+        hasher = MinHasher(hashes)
         for batch in batches:
-            keys, sizes, found = [], [], []
+            keys, sizes, sketches = [], [], []
             for grams in ngram_sets(batch.column("text"), length):
                 keys.append(xxhash.xxh3_64_intdigest(grams.tobytes()))
                 sizes.append(len(grams))
-                found.append(hasher.keys(grams))
-            ends = np.append(0, np.cumsum([len(keys) for keys in found])).astype(np.int32)
-            flat = np.concatenate(found) if found else np.zeros(0, np.int64)
+                sketches.append(hasher.sketch(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(np.array(keys, np.uint64).view(np.int64)),
-                 pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "text_key", "set_key", "size", "bands"])
+                 pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                ["doc_id", "text_key", "set_key", "size", "sketch"])
 
     return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        sign, "doc_id long, text_key long, set_key long, size long, bands array<bigint>")
+        sign, "doc_id long, text_key long, set_key long, size long, sketch binary")
+
+
+def _likely(fewest: int):
+    """Connects the classes of each pair of blocks whose sketches agree in ``fewest`` places or more."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_groups(batches, "band", "left", "right"):
+            nodes = batch.column("node").to_numpy()
+            sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), -1)
+            found = [np.zeros((2, 0), np.int64)]
+            for first, end in zip(bounds, np.append(bounds[1:], len(nodes)), strict=True):
+                apart, others = nodes[first:end], sketches[first:end]
+                while len(apart) > 1:
+                    # All that can be reached from the first one; what is connected is not compared again.
+                    reached = [(apart[0], others[0])]
+                    apart, others = apart[1:], others[1:]
+                    while reached and len(apart):
+                        node, sketch = reached.pop()
+                        near = np.count_nonzero(others == sketch, axis=1) >= fewest
+                        if near.any():
+                            found.append(np.stack([np.full(near.sum(), node), apart[near]]))
+                            reached += zip(apart[near], others[near], strict=True)
+                            apart, others = apart[~near], others[~near]
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def candidate_groups(classes: DataFrame, threshold: float, bands: int, width: int, block_rows: int = 4_000) -> DataFrame:
+    """``node`` and ``group`` of the ``classes`` (set_key, size, sketch) that are likely to be similar to another one."""
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                       lambda band: F.xxhash64(band, F.substring("sketch", band * width + 1, F.lit(width))))
+    banded = classes.where("size > 0").select(F.col("set_key").alias("node"), F.explode(keys).alias("band"))
+    # Near copies share many bands, often with nobody else: one band of each set of members will do.
+    shared = banded.groupBy("band").agg(
+        F.count("*").alias("members"), F.min("node").alias("least"), F.max("node").alias("most"),
+        F.bit_xor(F.xxhash64("node")).alias("mixed")).where("members > 1")
+    shared = shared.groupBy("members", "least", "most", "mixed").agg(F.min("band").alias("band")).select("band")
+    filed = banded.join(shared, "band").join(classes.select(F.col("set_key").alias("node"), "sketch"), "node")
+    edges = in_blocks(filed.withColumn("size", F.lit(1)), "band", "node", "size", block_rows).mapInArrow(
+        _likely(fewest_agreeing(bands * width, threshold)), "a long, b long")
+    return connected_components(edges).select("node", F.col("component").alias("group"))
 
 
 def _compare(length: int, threshold: float):
@@ -152,17 +201,14 @@ def _links(documents: DataFrame, threshold: float, length: int, recall: float, b
     """The columns of ``near_duplicates`` with text_key and component, by which keep_one tells rows and classes apart."""
     spark = documents.sparkSession
     bands, width = choose_bands(threshold, recall)
-    signed = materialize(spark, signatures(documents, length, bands, width), "signatures")
+    signed = materialize(spark, signatures(documents, length, bands * width), "signatures")
     classes = signed.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("stands"), F.min("doc_id").alias("copy_of"),
-        F.count("*").alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        F.count("*").alias("copies"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     classes = materialize(spark, classes, "classes")
 
-    banded = classes.select(F.col("set_key").alias("a"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    groups = connected_components(banded.join(shared, "band").where("a <> b").select("a", "b"))
-
-    members = (groups.select(F.col("node").alias("set_key"), F.col("component").alias("group")).join(classes, "set_key")
+    groups = candidate_groups(classes, threshold, bands, width).withColumnRenamed("node", "set_key")
+    members = (groups.join(classes, "set_key")
                .select("group", F.col("set_key").alias("node"), "copies", "size",
                        F.col("stands.doc_id").alias("doc_id"), F.col("stands.text_key").alias("text_key")))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("key"))
@@ -171,7 +217,7 @@ def _links(documents: DataFrame, threshold: float, length: int, recall: float, b
     compared = dealt.mapInArrow(_compare(length, threshold), "node long, links long, near long")
     found = group_links(compared)
 
-    classes = (classes.drop("bands", "stands", "size")
+    classes = (classes.drop("sketch", "stands", "size")
                .join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
                .withColumn("component", F.coalesce("component", "set_key")))
     first = classes.groupBy("component").agg(F.min("copy_of").alias("class_id"))

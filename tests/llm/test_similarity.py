@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from routeprio.llm import embedding_dedup, fingerprints, ngram_join
 from tests.llm.conftest import sentence
@@ -90,6 +91,26 @@ def test_all_pairs_of_a_group_are_compared(spark):
     assert [row["n_links"] for row in found.orderBy("doc_id").collect()] == _brute_force(rows, 0.8)[0]
 
 
+def test_pages_of_a_template_form_no_group(spark):
+    # Made-up pages: two thirds of each are the same words, which gives any two a similarity of about 0.49.
+    template = sentence(60, 100)
+    rows = [(n, f"{template} {sentence(1000 + n, 50)}") for n in range(600)]
+    rows += [(1000 + n, f"{text} more") for n, text in rows[:5]]
+    bands, width = ngram_join.choose_bands(0.8, 0.995)
+    signed = ngram_join.signatures(spark.createDataFrame(rows, "doc_id long, text string"), 5, bands * width)
+    for block_rows in (4_000, 7):
+        groups = ngram_join.candidate_groups(signed, 0.8, bands, width, block_rows)
+        found = groups.join(signed, groups["node"] == signed["set_key"]).groupBy("group").agg(F.sort_array(F.collect_list("doc_id")))
+        assert sorted(row[1] for row in found.collect()) == [[n, 1000 + n] for n in range(5)]
+
+
+def test_links_at_the_threshold_are_found(spark):
+    # Each text has a partner with a similarity of 175 / 217 n-grams, and no other link to help.
+    rows = [(2 * n + more, " ".join(sentence(3000 + n, 221).split()[21 * more:200 + 21 * more])) for n in range(1000) for more in (0, 1)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_links = 1").count() >= 0.99 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark, odd_documents, odd_rows, no_documents):
     kept = ngram_join.keep_one(odd_documents)
     assert kept.columns == odd_documents.columns
