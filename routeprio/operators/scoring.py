@@ -2,9 +2,9 @@
 
 Plan shape at scale.  ``model_scores`` is the big input and is never shuffled by
 ``model_id`` (a handful of values, so every model would land in one task): the
-live models are a size-checked broadcast side of an inner join.  Skills are
-attached with one shuffle on ``(agent_id, line)``; donor skills for FTTH rows
-with one more on ``agent_id``, for those rows only.  The routing numbers are a
+live models are a size-checked broadcast side of an inner join.  An agent's own
+skills and those to borrow are attached together, with one shuffle of the scores
+on ``(agent_id, line)``.  The routing numbers are a
 small broadcast table, so the fan-out to VDNs happens last, after every shuffle,
 and the rule matrix runs in the same code-generated stage as that expansion.
 """
@@ -94,27 +94,27 @@ def attach_skills(rows: DataFrame, skills: DataFrame) -> DataFrame:
             .drop("_line_key"))
 
 
-def donor_skills(skills: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per agent, the smallest upper-cased Mobile and Fixe skill, for borrowing."""
-    usable = skills.where(F.col("skill").isNotNull())
-    return usable.groupBy("agent_id").agg(
+def attach_own_or_donor_skills(rows: DataFrame, skills: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``attach_skills``, and for FTTH rows without a match the skills that their agent can lend from other lines.
+
+    ``_mobile_donor`` and ``_fixe_donor`` hold the agent's smallest upper-cased
+    skill on that line.  Agents without an FTTH skill row get a row of donors in
+    its place, so one join finds either.
+    """
+    nothing = F.lit(None).cast("string")
+    donors = skills.groupBy("agent_id").agg(
         F.min(F.when(label_eq("line", policy.mobile_line), F.upper("skill"))).alias("_mobile_donor"),
         F.min(F.when(label_eq("line", policy.fixe_line), F.upper("skill"))).alias("_fixe_donor"),
-    ).where(F.col("_mobile_donor").isNotNull() | F.col("_fixe_donor").isNotNull())
-
-
-def _needs_donor(policy: Policy):
-    return F.coalesce((F.col("line") == policy.fibre_line) & F.col("skill_tag").isNull(), F.lit(False))
-
-
-def attach_donors(rows: DataFrame, skills: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add donor skill columns to FTTH rows without a direct skill row; other rows get NULLs."""
-    needs = _needs_donor(policy)
-    lacking = rows.where(needs).join(donor_skills(skills, policy), "agent_id", "left")
-    rest = (rows.where(~needs)
-            .withColumn("_mobile_donor", F.lit(None).cast("string"))
-            .withColumn("_fixe_donor", F.lit(None).cast("string")))
-    return lacking.unionByName(rest)
+        F.max(F.coalesce(label_eq("line", policy.fibre_line), F.lit(False))).alias("_own"),
+    ).where(~F.col("_own") & F.coalesce("_mobile_donor", "_fixe_donor").isNotNull())
+    keyed = skills.select("agent_id", folded("line").alias("_line_key"), F.col("line").alias("skill_tag"), "skill",
+                          nothing.alias("_mobile_donor"), nothing.alias("_fixe_donor"))
+    keyed = keyed.unionByName(donors.select(
+        "agent_id", folded(F.lit(policy.fibre_line)).alias("_line_key"), nothing.alias("skill_tag"),
+        nothing.alias("skill"), "_mobile_donor", "_fixe_donor"))
+    return (rows.withColumn("_line_key", folded("line"))
+            .join(keyed, ["agent_id", "_line_key"], "left")
+            .drop("_line_key"))
 
 
 def borrow_skills(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -154,8 +154,7 @@ def scored_agent_skills(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> Data
 def borrowed_rows(scores: DataFrame, skills: DataFrame, routes: DataFrame,
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Live score rows with skills, donor skills and VDNs, after borrowing."""
-    rows = attach_skills(_with_line(scores, policy), skills)
-    rows = attach_donors(rows, skills, policy)
+    rows = attach_own_or_donor_skills(_with_line(scores, policy), skills, policy)
     return borrow_skills(expand_routes(rows, routes), policy)
 
 

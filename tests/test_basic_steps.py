@@ -40,6 +40,25 @@ def test_latest_time_of_nothing_is_null(spark):
     assert relational.latest_rows(none, "activated_at").count() == 0
 
 
+def test_one_join_finds_own_skills_or_donors(spark):
+    scores = spark.createDataFrame([(103, "telco_france_FTTH", agent, 0.1, "FTTH") for agent in ("own", "null", "lends", "none", None)]
+                                   + [(101, "telco_france_Fixe", "lends", 0.1, "NonFTTH_Fixe")],
+                                   "model_id long, unit_name string, agent_id string, percentile double, line string")
+    skills = spark.createDataFrame([
+        ("own", "ftth", "TLV_FTTH"), ("own", "ftth", "TLV_FTTH"), ("own", "NonFTTH_Fixe", "OR_FIXE"),
+        ("null", "FTTH", None), ("null", "NonFTTH_Fixe", "OR_FIXE"),
+        ("lends", "nonftth_fixe", "or_fixe"), ("lends", "NonFTTH_Fixe", "METAL_FIXE"), ("lends", "NonFTTH_Mobile", "OR_MOBILE"),
+        ("none", None, "OR_FIXE"), (None, "NonFTTH_Fixe", "OR_FIXE")], schemas.AGENT_SKILLS)
+    found = scoring.attach_own_or_donor_skills(scores, skills)
+    assert Counter(tuple(row) for row in found.select("agent_id", "line", "skill_tag", "skill", "_mobile_donor", "_fixe_donor").collect()) == Counter([
+        ("own", "FTTH", "ftth", "TLV_FTTH", None, None), ("own", "FTTH", "ftth", "TLV_FTTH", None, None),
+        ("null", "FTTH", "FTTH", None, None, None),
+        ("lends", "FTTH", None, None, "OR_MOBILE", "METAL_FIXE"),
+        ("lends", "NonFTTH_Fixe", "nonftth_fixe", "or_fixe", None, None),
+        ("lends", "NonFTTH_Fixe", "NonFTTH_Fixe", "METAL_FIXE", None, None),
+        ("none", "FTTH", None, None, None, None), (None, "FTTH", None, None, None, None)])
+
+
 def test_fresh_rows_are_distinct_within_and_across_both_groups(spark):
     scored = spark.createDataFrame([("a", 1, 7), ("a", 1, 7), ("a", 2, 7), (None, None, 7), (None, None, 7)], "agent_id string, priority int, vdn int")
     cold = spark.createDataFrame([("a", 1, 7), ("b", None, None), ("b", None, None)], "agent_id string, priority int, vdn int")
