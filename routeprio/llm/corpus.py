@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     return work_root(spark)
 
 
+def one_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; memory freed from earlier ones goes back to the system, as a Python worker outlives its task."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 #: So many slices a shuffle partition at most, whatever the number of rows.
 _SLICES_A_PARTITION = 8
 

@@ -205,7 +205,7 @@ def keep_determined(documents: DataFrame, model: LanguageModel, least_score: flo
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in corpus.one_at_a_time(batches):
             yield batch.filter(pa.array(_judge(shared.value, batch.column("text"))[1] >= least_score))
 
     return documents.mapInArrow(run, documents.schema)

@@ -171,7 +171,7 @@ def cut_documents(documents: DataFrame, capacity: int, tokenizer: str, end_id: i
         encoder, end = library_encoder(tokenizer), np.uint32(end_id).tobytes()
         task = TaskContext.get().partitionId()
         numbered = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in corpus.one_at_a_time(batches):
             at = 0
             for ids in encoder.encode(batch.column("text")):
                 rows: list[tuple] = []

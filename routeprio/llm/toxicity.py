@@ -213,7 +213,7 @@ def keep_civil(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in corpus.one_at_a_time(batches):
             yield batch.filter(pa.array(shared.value.scores(batch.column("text")) < threshold))
 
     return documents.mapInArrow(run, documents.schema)
