@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from routeprio.functions.labels import is_staff, is_unknown_call, lookback_cutoff, unit_of_line
 from routeprio.functions.rules import cold_start_covers, cold_start_priority
-from routeprio.operators.relational import null_aware_anti_join
+from routeprio.operators.relational import dealt_out, null_aware_anti_join
 from routeprio.operators.scoring import expand_routes, live_scores
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.tables import Inputs
@@ -67,9 +67,13 @@ def cold_start_routes(inputs: Inputs, as_of: date, policy: Policy = DEFAULT_POLI
 
 
 def skill_only_priorities(unknown: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Smallest skill-only priority per agent and VDN of the given unknown-agent skill rows."""
-    rows = expand_routes(unknown, routes)
-    return (rows.withColumn("priority", cold_start_priority("line", "skill", policy))
+    """Smallest skill-only priority per agent and VDN of the given unknown-agent skill rows.
+
+    Routes multiply the rows, so these are dealt out by their keys before they are
+    grouped: a task then holds the groups of its own share only.
+    """
+    rows = expand_routes(unknown.withColumn("priority", cold_start_priority("line", "skill", policy)), routes)
+    return (dealt_out(rows.select("agent_id", "vdn", "priority"), "agent_id", "vdn")
             .groupBy("agent_id", "vdn").agg(F.min("priority").alias("priority")))
 
 

@@ -5,7 +5,10 @@ live, and on which flagged calls had arrived.  Both hold over runs of successive
 snapshots, so priorities are computed once for each model that was ever live and
 kept as spans of snapshot numbers; no step repeats per snapshot.  A sweep over
 the ends of the spans then gives the best priority at every snapshot, and merges
-equal neighbours.
+equal neighbours.  All of this is done for one VDN of each kind (``scoring.vdn_kinds``).
+
+Routes and spans multiply the rows.  Multiplied rows are dealt out by agent and VDN before
+they are grouped, so that a task holds the groups of its own share only.
 
 Snapshots are numbered from 1 in order of time.  A span holds from ``since`` up to
 but not including ``until``.
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from routeprio.functions.labels import is_routed_unit, is_sentinel, is_staff, is_unknown_call, last_lookback_day, unit_of_line
 from routeprio.operators.cold_start import skill_only_priorities
-from routeprio.operators.scoring import borrowed_rows, with_fallback, with_matrix_priority
+from routeprio.operators.relational import dealt_out
+from routeprio.operators.scoring import borrowed_rows, routes_of_kinds, with_fallback, with_matrix_priority
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.store import materialize
 from routeprio.sources.tables import Inputs
@@ -56,7 +60,7 @@ def _running(spans: DataFrame, keys: list[str], counts: dict[str, Column]) -> Da
     """
     ends = spans.withColumn("_end", F.explode(F.array(
         F.struct(F.col("since").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))))
-    steps = ends.groupBy(*keys, F.col("_end.at").alias("at")).agg(
+    steps = dealt_out(ends, *keys).groupBy(*keys, F.col("_end.at").alias("at")).agg(
         *[F.sum(F.when(counted, F.col("_end.step")).otherwise(0)).alias(name) for name, counted in counts.items()])
     order = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return steps.select(*keys, "at", *[F.sum(name).over(order).alias(name) for name in counts])
@@ -71,13 +75,13 @@ def _periods(states: DataFrame, keys: list[str], value: str) -> DataFrame:
             .where(F.col(value).isNotNull()))
 
 
-def scored_spans(inputs: Inputs, live: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def scored_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The best scored priority of each agent and VDN under each model, while it was live."""
     models = live.select("model_id", "unit_name").distinct()
     scores = inputs.model_scores.join(F.broadcast(models), "model_id").select("model_id", "unit_name", "agent_id", "percentile")
     rows = with_fallback(with_matrix_priority(
-        borrowed_rows(scores, inputs.agent_skills, inputs.vdn_routes, policy), policy), policy)
-    best = rows.groupBy("model_id", "unit_name", *PAIR).agg(F.min("priority").alias("priority"))
+        borrowed_rows(scores, inputs.agent_skills, routes, policy), policy), policy)
+    best = dealt_out(rows.select("model_id", "unit_name", *PAIR, "priority"), *PAIR).groupBy("model_id", "unit_name", *PAIR).agg(F.min("priority").alias("priority"))
     return best.join(F.broadcast(live), ["model_id", "unit_name"]).select(*PAIR, "priority", "since", "until")
 
 
@@ -91,7 +95,7 @@ def flagged_spans(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return calls.select("agent_id", arrived.alias("since"), too_old.alias("until")).where("since < until").distinct()
 
 
-def cold_start_spans(inputs: Inputs, live: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def cold_start_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Skill-only priorities of staff at the snapshots at which they were flagged and had no live score.
 
     A live model without scores leaves an unknown id among the scored ones, so that
@@ -114,20 +118,21 @@ def cold_start_spans(inputs: Inputs, live: DataFrame, policy: Policy = DEFAULT_P
     states = _running(spans, ["agent_id"], {"_flagged": F.col("flagged"), "_scored": ~F.col("flagged")})
     open_at = _periods(states.withColumn("_open", F.when((F.col("_flagged") > 0) & (F.col("_scored") == 0), True)), ["agent_id"], "_open")
     skills = inputs.agent_skills.join(agents, "agent_id", "left_semi").withColumn("unit_name", unit_of_line("line", policy))
-    return (skill_only_priorities(skills, inputs.vdn_routes, policy).join(open_at, "agent_id")
+    return (skill_only_priorities(skills, routes, policy).join(open_at, "agent_id")
             .select(*PAIR, "priority", "since", "until"))
 
 
-def priority_spans(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Best priority of each agent on each VDN over all snapshots: agent_id, vdn, priority, since, until.
+def priority_spans(inputs: Inputs, kinds: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Best priority of each agent on each kind of VDN over all snapshots: agent_id, kind, priority, since, until.
 
     Spans of a pair are as long as possible and never overlap.  Snapshots at which the
     pair had no priority are in none.  Placeholder agents and rows without a VDN are left out.
     """
     live = materialize(inputs.spark, live_spans(inputs, policy), "live_spans")
-    spans = scored_spans(inputs, live, policy).unionByName(cold_start_spans(inputs, live, policy)).where(
+    routes = routes_of_kinds(inputs.vdn_routes, kinds)
+    spans = scored_spans(inputs, live, routes, policy).unionByName(cold_start_spans(inputs, live, routes, policy)).where(
         F.col("agent_id").isNotNull() & F.col("vdn").isNotNull() & F.col("priority").isNotNull() & ~is_sentinel("agent_id", policy))
     levels = policy.priority_levels()
     states = _running(spans, PAIR, {f"_at_{level}": F.col("priority") == level for level in levels})
     best = F.coalesce(*[F.when(F.col(f"_at_{level}") > 0, level) for level in levels]).cast("int")
-    return _periods(states.withColumn("priority", best), PAIR, "priority")
+    return _periods(states.withColumn("priority", best), PAIR, "priority").withColumnRenamed("vdn", "kind")

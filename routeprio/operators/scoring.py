@@ -11,12 +11,12 @@ and the rule matrix runs in the same code-generated stage as that expansion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeprio.functions.labels import folded, is_mobile_vdn, is_routed_unit, label_eq, line_of_unit
+from routeprio.functions.labels import folded, is_mobile_vdn, is_routed_unit, label_eq, label_in, line_of_unit
 from routeprio.functions.rules import fallback_priority, matrix_priority
-from routeprio.operators.relational import latest_rows
+from routeprio.operators.relational import dealt_out, latest_rows
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.store import materialize
 from routeprio.sources.tables import Inputs
@@ -85,6 +85,22 @@ def expand_routes(rows: DataFrame, routes: DataFrame) -> DataFrame:
             .drop("_unit_key"))
 
 
+def vdn_kinds(routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each routed VDN and its ``kind``: the smallest VDN that serves the same routed units and is mobile or not like it.
+
+    An agent has the same priority on all VDNs of a kind, so reports can work on one of them.
+    """
+    units = (routes.where(F.col("vdn").isNotNull() & label_in("unit_name", policy.unit_lines))
+             .groupBy("vdn").agg(F.array_sort(F.collect_set(folded("unit_name"))).alias("_units")))
+    alike = Window.partitionBy("_units", is_mobile_vdn("vdn", policy))
+    return units.select("vdn", F.min("vdn").over(alike).alias("kind"))
+
+
+def routes_of_kinds(routes: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The routes of one VDN of each kind."""
+    return routes.join(F.broadcast(kinds.select(F.col("kind").alias("vdn"))), "vdn", "left_semi").select("unit_name", "vdn").distinct()
+
+
 def attach_skills(rows: DataFrame, skills: DataFrame) -> DataFrame:
     """One row per skill row of the agent on the row's line; no match keeps one row with NULL skill."""
     keyed = skills.select("agent_id", folded("line").alias("_line_key"),
@@ -112,7 +128,7 @@ def attach_own_or_donor_skills(rows: DataFrame, skills: DataFrame, policy: Polic
     keyed = keyed.unionByName(donors.select(
         "agent_id", folded(F.lit(policy.fibre_line)).alias("_line_key"), nothing.alias("skill_tag"),
         nothing.alias("skill"), "_mobile_donor", "_fixe_donor"))
-    return (rows.withColumn("_line_key", folded("line"))
+    return (dealt_out(rows.withColumn("_line_key", folded("line")), "agent_id", "_line_key")
             .join(keyed, ["agent_id", "_line_key"], "left")
             .drop("_line_key"))
 
@@ -158,18 +174,18 @@ def borrowed_rows(scores: DataFrame, skills: DataFrame, routes: DataFrame,
     return borrow_skills(expand_routes(rows, routes), policy)
 
 
-def ftth_skill_borrowing(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Expanded, skilled score rows after FTTH rows borrow a Mobile or Fixe skill."""
-    return borrowed_rows(live_scores(inputs, policy), inputs.agent_skills, inputs.vdn_routes, policy)
+def ftth_skill_borrowing(inputs: Inputs, policy: Policy = DEFAULT_POLICY, routes: DataFrame | None = None) -> DataFrame:
+    """Expanded, skilled score rows after FTTH rows borrow a Mobile or Fixe skill; ``routes`` are all unless given."""
+    return borrowed_rows(live_scores(inputs, policy), inputs.agent_skills, inputs.vdn_routes if routes is None else routes, policy)
 
 
 def with_matrix_priority(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return rows.withColumn("priority", matrix_priority("line", "skill", "percentile", policy))
 
 
-def matrix_priorities(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def matrix_priorities(inputs: Inputs, policy: Policy = DEFAULT_POLICY, routes: DataFrame | None = None) -> DataFrame:
     """Borrowed rows with the matrix priority; misses stay NULL."""
-    return with_matrix_priority(ftth_skill_borrowing(inputs, policy), policy)
+    return with_matrix_priority(ftth_skill_borrowing(inputs, policy, routes), policy)
 
 
 def with_fallback(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -179,9 +195,10 @@ def with_fallback(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
                                                fallback_priority("percentile", policy))))
 
 
-def scored_priorities(inputs: Inputs, policy: Policy = DEFAULT_POLICY, keep_matrix: bool = False) -> DataFrame:
+def scored_priorities(inputs: Inputs, policy: Policy = DEFAULT_POLICY, keep_matrix: bool = False,
+                      routes: DataFrame | None = None) -> DataFrame:
     """Priority of each scored agent on each VDN: the matrix, else the percentile fallback."""
-    rows = with_fallback(matrix_priorities(inputs, policy), policy)
+    rows = with_fallback(matrix_priorities(inputs, policy, routes), policy)
     if keep_matrix:
         return rows
     return rows.select(*SCORE_COLUMNS, "vdn", "line", "skill", "priority")

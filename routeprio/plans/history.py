@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routeprio.functions.labels import is_staff, is_unknown_call, last_lookback_day
 from routeprio.operators import history as ops
 from routeprio.operators.relational import null_aware_anti_join
-from routeprio.operators.scoring import live_scores
+from routeprio.operators.scoring import live_scores, vdn_kinds
 from routeprio.plans.reference_sql import HISTORY_CTES, LIVE_CTES, with_ctes
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.tables import Inputs, load_inputs
@@ -27,7 +27,8 @@ def priority_periods_backfill(spark: SparkSession, base_dir: str, policy: Policy
     """
     inputs = load_inputs(spark, base_dir)
     times = ops.snapshot_times(inputs)
-    return ops.priority_spans(inputs, policy).select(
+    kinds = vdn_kinds(inputs.vdn_routes, policy)
+    return ops.priority_spans(inputs, kinds, policy).join(F.broadcast(kinds), "kind").select(
         "agent_id", "vdn", "priority", F.get(times, F.col("since") - 1).alias("valid_from"),
         F.get(times, F.col("until") - 1).alias("valid_to"))
 
@@ -52,9 +53,10 @@ def calls_by_agent_priority(spark: SparkSession, base_dir: str, policy: Policy =
     Calls of agents without a priority on the VDN count under a NULL priority.
     """
     inputs = load_inputs(spark, base_dir)
-    counted = _calls_per_snapshot(inputs, "agent_id", "vdn", "call_date")
-    held = ops.priority_spans(inputs, policy)
-    rows = counted.join(held, (counted["agent_id"] == held["agent_id"]) & (counted["vdn"] == held["vdn"])
+    kinds = vdn_kinds(inputs.vdn_routes, policy)
+    counted = _calls_per_snapshot(inputs, "agent_id", "vdn", "call_date").join(F.broadcast(kinds), "vdn", "left")
+    held = ops.priority_spans(inputs, kinds, policy)
+    rows = counted.join(held, (counted["agent_id"] == held["agent_id"]) & (counted["kind"] == held["kind"])
                         & (F.col("at") >= F.col("since")) & (F.col("at") < F.col("until")), "left")
     per_agent = rows.groupBy("call_date", counted["vdn"], "priority", counted["agent_id"]).agg(F.sum("calls").alias("calls"))
     return per_agent.groupBy("call_date", "vdn", "priority").agg(F.sum("calls").alias("calls"), F.count("*").alias("agents"))
@@ -75,7 +77,7 @@ def calls_before_first_priority(spark: SparkSession, base_dir: str, policy: Poli
     """
     inputs = load_inputs(spark, base_dir)
     times = ops.snapshot_times(inputs)
-    first = ops.priority_spans(inputs, policy).groupBy("agent_id").agg(F.min("since").alias("_first"))
+    first = ops.priority_spans(inputs, vdn_kinds(inputs.vdn_routes, policy), policy).groupBy("agent_id").agg(F.min("since").alias("_first"))
     rows = _calls_per_snapshot(inputs, "agent_id").join(first, "agent_id", "left")
     early = F.col("_first").isNull() | (F.col("at") < F.col("_first"))
     return rows.groupBy("agent_id").agg(

@@ -9,8 +9,10 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from routeprio import schemas
+from routeprio.operators.scoring import routes_of_kinds, vdn_kinds
 from routeprio.plans import history
 
 T = [datetime(2024, 1, day, 5) for day in range(1, 6)]
@@ -77,3 +79,19 @@ def test_late_calls_on_each_side_of_midnight(spark, base_dir):
              for row in history.late_call_missed_agents(spark, base_dir).collect()}
     assert found == {(3, "42"): (1, datetime(2024, 1, 4, 12)), (4, "42"): (1, datetime(2024, 1, 4, 12)),
                      (3, "43"): (1, datetime(2024, 1, 3))}
+
+
+def test_periods_are_worked_out_in_as_many_tasks_as_asked_for(spark, base_dir):
+    """However few bytes the rows take: merged into one task, they would need its memory all at once."""
+    periods = history.priority_periods_backfill(spark, base_dir)
+    assert periods.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_vdns_of_a_kind_serve_the_same_routed_units(spark, base_dir):
+    """1001 and 1003 serve the same unit; 1500 serves another one too, and 9000 none that is routed."""
+    routes = [("telco_france_Fixe", 1001), ("TELCO_FRANCE_FIXE", 1003), ("telco_france_Fixe", 1500), ("telco_france_Mobile", 1500),
+              ("telco_france_Fixe", 1029), ("telco_france_Care", 9000), ("telco_france_Fixe", None)]
+    frame = spark.createDataFrame(routes, schemas.VDN_ROUTES)
+    kinds = vdn_kinds(frame)
+    assert {tuple(row) for row in kinds.collect()} == {(1001, 1001), (1003, 1001), (1500, 1500), (1029, 1029)}
+    assert {row.vdn for row in routes_of_kinds(frame, kinds).collect()} == {1001, 1500, 1029}
