@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from routeprio.functions.labels import folded, is_routed_unit, is_sentinel, label_eq, unit_of_line
 from routeprio.operators import scoring as ops
 from routeprio.operators.cold_start import skill_only_priorities
+from routeprio.operators.relational import dealt_out
 from routeprio.plans.reference_sql import SCORED_CTES, UNIT_OF_LINE, with_ctes
 from routeprio.policy import DEFAULT_POLICY, LineRules, Policy
 from routeprio.sources.store import VersionedTable, run_folder, temporary
@@ -117,18 +118,23 @@ def cold_start_rule_backtest(spark: SparkSession, base_dir: str, policy: Policy
     """How the skill-only rules would have placed agents who do have a score, against the priority their score gives.
 
     Agents are counted by VDN and both priorities; a side without a priority is NULL.
+    They are counted on one VDN of each kind, and the counts hold for all of that kind.
     """
     inputs = load_inputs(spark, base_dir)
+    kinds = ops.vdn_kinds(inputs.vdn_routes, policy)
+    routes = ops.routes_of_kinds(inputs.vdn_routes, kinds)
     known = ops.live_scores(inputs, policy).select("agent_id").where(
         F.col("agent_id").isNotNull() & ~is_sentinel("agent_id", policy)).distinct()
     skills = inputs.agent_skills.join(known, "agent_id", "left_semi").withColumn("unit_name", unit_of_line("line", policy))
-    by_skill = skill_only_priorities(skills, inputs.vdn_routes, policy).select("agent_id", "vdn", F.lit(True).alias("_rule"), "priority")
-    by_score = ops.scored_priorities(inputs, policy).where(F.col("agent_id").isNotNull() & ~is_sentinel("agent_id", policy)).select(
+    by_skill = skill_only_priorities(skills, routes, policy).select("agent_id", "vdn", F.lit(True).alias("_rule"), "priority")
+    by_score = ops.scored_priorities(inputs, policy, routes=routes).where(F.col("agent_id").isNotNull() & ~is_sentinel("agent_id", policy)).select(
         "agent_id", "vdn", F.lit(False).alias("_rule"), "priority")
-    pairs = by_skill.unionByName(by_score).where("vdn is not null").groupBy("agent_id", "vdn").agg(
+    # Routes multiply the rows: dealt out first, a task holds the groups of its own share only.
+    pairs = dealt_out(by_skill.unionByName(by_score).where("vdn is not null"), "agent_id", "vdn").groupBy("agent_id", "vdn").agg(
         F.min(F.when(F.col("_rule"), F.col("priority"))).alias("cold_start_priority"),
         F.min(F.when(~F.col("_rule"), F.col("priority"))).alias("model_priority"))
-    return pairs.groupBy("vdn", "cold_start_priority", "model_priority").agg(F.count("*").alias("agents"))
+    counted = pairs.groupBy(F.col("vdn").alias("kind"), "cold_start_priority", "model_priority").agg(F.count("*").alias("agents"))
+    return counted.join(F.broadcast(kinds), "kind").select("vdn", "cold_start_priority", "model_priority", "agents")
 
 
 COLD_START_RULE_BACKTEST_SQL = with_ctes(SCORED_CTES + """,
