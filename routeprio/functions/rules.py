@@ -1,6 +1,6 @@
 """Decision tables compiled into Spark SQL expressions.
 
-Every rule table of the policy becomes one ``CASE`` expression, built as SQL
+Every rule table of the policy becomes one expression, built as SQL
 text and parsed once by Spark: no join against a rule table, no Python per row,
 and one call into the JVM instead of hundreds of small column constructions.
 Labels are compared through ``upper``; the percentile band is computed once per
@@ -48,15 +48,20 @@ def band_sql(p: str, bands: Bands) -> str:
 
 
 def matrix_priority_sql(line: str, skill: str, percentile: str, policy: Policy) -> str:
+    """A line's skills are looked up in a constant map.
+
+    With a ``CASE`` arm for each skill and band, the code generated for a row gets longer
+    than the JVM compiles, and every row is interpreted.
+    """
     line_arms = []
     for line_name, rules in policy.matrix.items():
-        band = band_sql(percentile, rules.bands)
-        skill_arms = []
+        by_skill: dict[str, tuple[int, ...]] = {}
         for skill_name, priorities in rules.priorities.items():
-            pick = " ".join(f"WHEN {i} THEN {v}" for i, v in enumerate(priorities))
-            skill_arms.append(f"WHEN {quote(skill_name.upper())} THEN CASE {band} {pick} END")
-        line_arms.append(f"WHEN {quote(line_name.upper())} THEN CASE upper({ident(skill)}) "
-                         f"{' '.join(skill_arms)} END")
+            by_skill.setdefault(skill_name.upper(), priorities)
+        if by_skill:
+            pairs = ", ".join(f"{quote(name)}, array({', '.join(map(str, priorities))})" for name, priorities in by_skill.items())
+            line_arms.append(f"WHEN {quote(line_name.upper())} THEN "
+                             f"get(try_element_at(map({pairs}), upper({ident(skill)})), {band_sql(percentile, rules.bands)})")
     return f"CAST(CASE upper({ident(line)}) {' '.join(line_arms)} END AS INT)"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -81,6 +82,14 @@ def test_every_matrix_rule_at_band_edges(spark):
         assert r.f == expected_fallback(r.p), r.p
 
 
+def test_rules_make_code_that_the_jvm_compiles(spark, capsys):
+    """The JVM only ever interprets methods of more than 8000 bytes."""
+    spark.range(9).selectExpr("string(id) AS line", "string(id) AS skill", "double(id) AS p").select(
+        matrix_priority("line", "skill", "p", DEFAULT_POLICY)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
+
+
 def test_cold_start_rules(spark):
     rows = [("FTTH", "TLV_FTTH", None), ("nonftth_mobile", "or_mobile", None), ("NonFTTH_Mobile", "ARGENT_MOBILE", None),
             ("NonFTTH_Mobile", "METAL_MOBILE", None), ("NonFTTH_Fixe", "OR_FIXE", None),
