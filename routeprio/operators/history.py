@@ -8,7 +8,8 @@ the ends of the spans then gives the best priority at every snapshot, and merges
 equal neighbours.  All of this is done for one VDN of each kind (``scoring.vdn_kinds``).
 
 Routes and spans multiply the rows.  Multiplied rows are dealt out by agent and VDN before
-they are grouped, so that a task holds the groups of its own share only.
+they are grouped, so that a task holds the groups of its own share only.  The number of
+tasks grows with the scores, so that a share does not.
 
 Snapshots are numbered from 1 in order of time.  A span holds from ``since`` up to
 but not including ``until``.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from routeprio.functions.labels import is_routed_unit, is_sentinel, is_staff, is_unknown_call, last_lookback_day, unit_of_line
 from routeprio.operators.cold_start import skill_only_priorities
-from routeprio.operators.relational import dealt_out
+from routeprio.operators.relational import dealt_out, tasks_for
 from routeprio.operators.scoring import borrowed_rows, routes_of_kinds, with_fallback, with_matrix_priority
 from routeprio.policy import DEFAULT_POLICY, Policy
 from routeprio.sources.store import materialize
@@ -29,15 +30,26 @@ from routeprio.sources.tables import Inputs
 
 PAIR = ["agent_id", "vdn"]
 
+#: Score rows whose spans one task works on.  Each gives a span for each kind of VDN and each time its model was live.
+SCORES_PER_TASK = 100_000
+
 
 def snapshot_times(inputs: Inputs) -> Column:
     """All snapshot times in ascending order, as one array."""
     return inputs.unit_activations.agg(F.array_sort(F.collect_set("activated_at"))).scalar()
 
 
-def snapshots_until(time: str, times: str) -> Column:
-    """How many of the snapshots in column ``times`` lie at or before ``time``: the number of the one then valid, or 0."""
-    return F.size(F.filter(times, lambda t: t <= F.col(time)))
+def with_snapshot(rows: DataFrame, inputs: Inputs, name: str, time: str) -> DataFrame:
+    """Adds how many snapshots lie at or before ``time``: the number of the one then valid, or 0.
+
+    The snapshots are bisected: ``_steps`` falls from a power of two to 1, and a step is taken if the
+    snapshot it leads to is not after ``time``.
+    """
+    steps = inputs.unit_activations.agg(F.expr(
+        "reverse(transform(sequence(0, int(log2(count(DISTINCT activated_at) + 1))), i -> shiftleft(1, i)))")).scalar()
+    return rows.withColumns({"_times": snapshot_times(inputs), "_steps": steps}).withColumn(name, F.aggregate(
+        "_steps", F.lit(0), lambda at, step: F.when(F.get("_times", at + step - 1) <= F.col(time), at + step).otherwise(at),
+    )).drop("_times", "_steps")
 
 
 def live_spans(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -52,18 +64,17 @@ def live_spans(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
             .select("model_id", "unit_name", "since", "until"))
 
 
-def _running(spans: DataFrame, keys: list[str], counts: dict[str, Column]) -> DataFrame:
+def _running(spans: DataFrame, keys: list[str], counts: dict[str, Column], tasks: int) -> DataFrame:
     """How many spans of each kind hold from every ``at`` where one starts or ends, per key.
 
-    ``counts`` maps a column to the condition of the spans it counts.  A key
-    has at most one row a snapshot when its rows are put in order.
+    ``counts`` maps a column to the condition of the spans it counts.  Spans that start or
+    end at the same ``at`` give equal rows.
     """
-    ends = spans.withColumn("_end", F.explode(F.array(
-        F.struct(F.col("since").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))))
-    steps = dealt_out(ends, *keys).groupBy(*keys, F.col("_end.at").alias("at")).agg(
-        *[F.sum(F.when(counted, F.col("_end.step")).otherwise(0)).alias(name) for name, counted in counts.items()])
-    order = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    return steps.select(*keys, "at", *[F.sum(name).over(order).alias(name) for name in counts])
+    ends = dealt_out(spans, *keys, tasks=tasks).select("*", F.inline(F.array(
+        F.struct(F.col("since").alias("at"), F.lit(1).alias("_step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("_step")))))
+    order = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return ends.select(*keys, "at", *[F.sum(F.when(counted, F.col("_step")).otherwise(0)).over(order).alias(name)
+                                      for name, counted in counts.items()])
 
 
 def _periods(states: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -75,27 +86,28 @@ def _periods(states: DataFrame, keys: list[str], value: str) -> DataFrame:
             .where(F.col(value).isNotNull()))
 
 
-def scored_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def scored_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY, tasks: int = 0) -> DataFrame:
     """The best scored priority of each agent and VDN under each model, while it was live."""
     models = live.select("model_id", "unit_name").distinct()
     scores = inputs.model_scores.join(F.broadcast(models), "model_id").select("model_id", "unit_name", "agent_id", "percentile")
     rows = with_fallback(with_matrix_priority(
-        borrowed_rows(scores, inputs.agent_skills, routes, policy), policy), policy)
-    best = dealt_out(rows.select("model_id", "unit_name", *PAIR, "priority"), *PAIR).groupBy("model_id", "unit_name", *PAIR).agg(F.min("priority").alias("priority"))
+        borrowed_rows(scores, inputs.agent_skills, routes, policy, tasks), policy), policy)
+    best = dealt_out(rows.select("model_id", "unit_name", *PAIR, "priority"), *PAIR, tasks=tasks).groupBy(
+        "model_id", "unit_name", *PAIR).agg(F.min("priority").alias("priority"))
     return best.join(F.broadcast(live), ["model_id", "unit_name"]).select(*PAIR, "priority", "since", "until")
 
 
 def flagged_spans(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """At which snapshots staff had a recent flagged call that had arrived by then."""
     calls = inputs.call_evals.where(is_staff("agent_id", policy) & is_unknown_call(policy)).select(
-        "agent_id", "recorded_at", last_lookback_day("call_time", policy.lookback_days).alias("_last_day"),
-        snapshot_times(inputs).alias("_times"))
-    arrived = snapshots_until("recorded_at", "_times") + 1
-    too_old = F.size(F.filter("_times", lambda t: t.cast("date") <= F.col("_last_day"))) + 1
-    return calls.select("agent_id", arrived.alias("since"), too_old.alias("until")).where("since < until").distinct()
+        "agent_id", "recorded_at", last_lookback_day("call_time", policy.lookback_days).alias("_last_day"))
+    arrived = with_snapshot(calls, inputs, "_arrived", "recorded_at").select("agent_id", "_arrived", "_last_day").distinct()
+    day_end = (F.date_add("_last_day", 1).cast("timestamp_ntz") - F.expr("INTERVAL '0.000001' SECOND")).alias("_day_end")
+    return with_snapshot(arrived.select("agent_id", "_arrived", day_end), inputs, "_last", "_day_end").select(
+        "agent_id", (F.col("_arrived") + 1).alias("since"), (F.col("_last") + 1).alias("until")).where("since < until")
 
 
-def cold_start_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def cold_start_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy: Policy = DEFAULT_POLICY, tasks: int = 0) -> DataFrame:
     """Skill-only priorities of staff at the snapshots at which they were flagged and had no live score.
 
     A live model without scores leaves an unknown id among the scored ones, so that
@@ -115,7 +127,7 @@ def cold_start_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy:
         "agent_id", F.inline("_blocked"))
     spans = flagged.withColumn("flagged", F.lit(True)).unionByName(
         known.unionByName(everyone).withColumn("flagged", F.lit(False)))
-    states = _running(spans, ["agent_id"], {"_flagged": F.col("flagged"), "_scored": ~F.col("flagged")})
+    states = _running(spans, ["agent_id"], {"_flagged": F.col("flagged"), "_scored": ~F.col("flagged")}, tasks)
     open_at = _periods(states.withColumn("_open", F.when((F.col("_flagged") > 0) & (F.col("_scored") == 0), True)), ["agent_id"], "_open")
     skills = inputs.agent_skills.join(agents, "agent_id", "left_semi").withColumn("unit_name", unit_of_line("line", policy))
     return (skill_only_priorities(skills, routes, policy).join(open_at, "agent_id")
@@ -130,9 +142,10 @@ def priority_spans(inputs: Inputs, kinds: DataFrame, policy: Policy = DEFAULT_PO
     """
     live = materialize(inputs.spark, live_spans(inputs, policy), "live_spans")
     routes = routes_of_kinds(inputs.vdn_routes, kinds)
-    spans = scored_spans(inputs, live, routes, policy).unionByName(cold_start_spans(inputs, live, routes, policy)).where(
+    tasks = tasks_for(inputs.model_scores, SCORES_PER_TASK)
+    spans = scored_spans(inputs, live, routes, policy, tasks).unionByName(cold_start_spans(inputs, live, routes, policy, tasks)).where(
         F.col("agent_id").isNotNull() & F.col("vdn").isNotNull() & F.col("priority").isNotNull() & ~is_sentinel("agent_id", policy))
     levels = policy.priority_levels()
-    states = _running(spans, PAIR, {f"_at_{level}": F.col("priority") == level for level in levels})
+    states = _running(spans, PAIR, {f"_at_{level}": F.col("priority") == level for level in levels}, tasks)
     best = F.coalesce(*[F.when(F.col(f"_at_{level}") > 0, level) for level in levels]).cast("int")
     return _periods(states.withColumn("priority", best), PAIR, "priority").withColumnRenamed("vdn", "kind")

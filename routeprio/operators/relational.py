@@ -6,7 +6,7 @@
   broadcast null-aware join that cannot fall back to a shuffle; here it is a
   plain ``left_anti`` join (shuffle or broadcast, chosen by size) guarded by a
   scalar "does the right side hold a NULL key" test.
-* ``dealt_out``: a fixed number of partitions where few bytes become many rows.
+* ``dealt_out``: a number of partitions that is kept where few bytes become many rows.
 * ``delete_where``: SQL ``DELETE`` keeps rows where the predicate is FALSE *or*
   NULL, which ``where(~pred)`` would drop.
 """
@@ -42,14 +42,19 @@ def null_aware_anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFra
     return kept.where((right_nulls == 0) & (F.col(key).isNotNull() | (right_rows == 0)))
 
 
-def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` partitioned by ``keys`` into as many partitions as ``spark.sql.shuffle.partitions`` says.
+def tasks_for(table: DataFrame, rows: int) -> int:
+    """How many tasks get at most ``rows`` rows of a stored table each; Parquet files know their row counts."""
+    return -(-table.count() // rows)
+
+
+def dealt_out(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """``rows`` partitioned by ``keys`` into as many partitions as ``spark.sql.shuffle.partitions`` says, or ``tasks`` if that is more.
 
     Spark merges the partitions of its own shuffles up to a size in compressed bytes.
     Where short, repetitive rows are sorted, grouped or multiplied next, so few
     bytes need gigabytes of a task's memory; a number that is asked for is kept.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def delete_where(frame: DataFrame, predicate: Column) -> DataFrame:

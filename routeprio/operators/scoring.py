@@ -110,12 +110,12 @@ def attach_skills(rows: DataFrame, skills: DataFrame) -> DataFrame:
             .drop("_line_key"))
 
 
-def attach_own_or_donor_skills(rows: DataFrame, skills: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def attach_own_or_donor_skills(rows: DataFrame, skills: DataFrame, policy: Policy = DEFAULT_POLICY, tasks: int = 0) -> DataFrame:
     """``attach_skills``, and for FTTH rows without a match the skills that their agent can lend from other lines.
 
     ``_mobile_donor`` and ``_fixe_donor`` hold the agent's smallest upper-cased
     skill on that line.  Agents without an FTTH skill row get a row of donors in
-    its place, so one join finds either.
+    its place, so one join finds either.  It runs in at least ``tasks`` tasks.
     """
     nothing = F.lit(None).cast("string")
     donors = skills.groupBy("agent_id").agg(
@@ -128,7 +128,7 @@ def attach_own_or_donor_skills(rows: DataFrame, skills: DataFrame, policy: Polic
     keyed = keyed.unionByName(donors.select(
         "agent_id", folded(F.lit(policy.fibre_line)).alias("_line_key"), nothing.alias("skill_tag"),
         nothing.alias("skill"), "_mobile_donor", "_fixe_donor"))
-    return (dealt_out(rows.withColumn("_line_key", folded("line")), "agent_id", "_line_key")
+    return (dealt_out(rows.withColumn("_line_key", folded("line")), "agent_id", "_line_key", tasks=tasks)
             .join(keyed, ["agent_id", "_line_key"], "left")
             .drop("_line_key"))
 
@@ -168,9 +168,9 @@ def scored_agent_skills(inputs: Inputs, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def borrowed_rows(scores: DataFrame, skills: DataFrame, routes: DataFrame,
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                  policy: Policy = DEFAULT_POLICY, tasks: int = 0) -> DataFrame:
     """Live score rows with skills, donor skills and VDNs, after borrowing."""
-    rows = attach_own_or_donor_skills(_with_line(scores, policy), skills, policy)
+    rows = attach_own_or_donor_skills(_with_line(scores, policy), skills, policy, tasks)
     return borrow_skills(expand_routes(rows, routes), policy)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from routeprio.functions.labels import is_staff, is_unknown_call, last_lookback_day
 from routeprio.operators import history as ops
-from routeprio.operators.relational import null_aware_anti_join
+from routeprio.operators.relational import dealt_out, null_aware_anti_join, tasks_for
 from routeprio.operators.scoring import live_scores, vdn_kinds
 from routeprio.plans.reference_sql import HISTORY_CTES, LIVE_CTES, with_ctes
 from routeprio.policy import DEFAULT_POLICY, Policy
@@ -36,15 +36,20 @@ def priority_periods_backfill(spark: SparkSession, base_dir: str, policy: Policy
 PRIORITY_PERIODS_BACKFILL_SQL = with_ctes(HISTORY_CTES, "SELECT * FROM periods")
 
 
-def _calls_per_snapshot(inputs: Inputs, *keys: str) -> DataFrame:
-    """Distinct calls counted by ``keys`` and ``at``, the number of the snapshot valid at the call.
+#: Calls, repeated deliveries included, that one task makes distinct and counts.
+CALLS_PER_TASK = 500_000
 
-    A shared login may hold a third of all calls; counted first, it has few rows left to join.
+
+def _calls_per_snapshot(inputs: Inputs, *keys: str, tasks: int) -> DataFrame:
+    """Distinct calls counted by agent, day, ``keys`` and ``at``, the number of the snapshot valid at the call.
+
+    A shared login may hold a third of all calls.  Its days are dealt out to different tasks,
+    and counted first, it has few rows left to join.
     """
-    calls = inputs.call_evals.select("call_id", "agent_id", "vdn", "call_time").distinct()
-    return (calls.withColumns({"call_date": F.to_date("call_time"), "_times": ops.snapshot_times(inputs)})
-            .withColumn("at", ops.snapshots_until("call_time", "_times"))
-            .groupBy(*keys, "at").agg(F.count("*").alias("calls"), F.min("call_time").alias("first_call_time")))
+    calls = inputs.call_evals.select("call_id", "agent_id", "vdn", "call_time", F.to_date("call_time").alias("call_date"))
+    distinct = dealt_out(calls, "agent_id", "call_date", tasks=tasks).distinct()
+    return ops.with_snapshot(distinct, inputs, "at", "call_time").groupBy("agent_id", "call_date", *keys, "at").agg(
+        F.count("*").alias("calls"), F.min("call_time").alias("first_call_time"))
 
 
 def calls_by_agent_priority(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -54,7 +59,8 @@ def calls_by_agent_priority(spark: SparkSession, base_dir: str, policy: Policy =
     """
     inputs = load_inputs(spark, base_dir)
     kinds = vdn_kinds(inputs.vdn_routes, policy)
-    counted = _calls_per_snapshot(inputs, "agent_id", "vdn", "call_date").join(F.broadcast(kinds), "vdn", "left")
+    tasks = tasks_for(inputs.call_evals, CALLS_PER_TASK)
+    counted = _calls_per_snapshot(inputs, "vdn", tasks=tasks).join(F.broadcast(kinds), "vdn", "left")
     held = ops.priority_spans(inputs, kinds, policy)
     rows = counted.join(held, (counted["agent_id"] == held["agent_id"]) & (counted["kind"] == held["kind"])
                         & (F.col("at") >= F.col("since")) & (F.col("at") < F.col("until")), "left")
@@ -78,7 +84,8 @@ def calls_before_first_priority(spark: SparkSession, base_dir: str, policy: Poli
     inputs = load_inputs(spark, base_dir)
     times = ops.snapshot_times(inputs)
     first = ops.priority_spans(inputs, vdn_kinds(inputs.vdn_routes, policy), policy).groupBy("agent_id").agg(F.min("since").alias("_first"))
-    rows = _calls_per_snapshot(inputs, "agent_id").join(first, "agent_id", "left")
+    tasks = tasks_for(inputs.call_evals, CALLS_PER_TASK)
+    rows = dealt_out(_calls_per_snapshot(inputs, tasks=tasks), "agent_id", tasks=tasks).join(first, "agent_id", "left")
     early = F.col("_first").isNull() | (F.col("at") < F.col("_first"))
     return rows.groupBy("agent_id").agg(
         F.min("first_call_time").alias("first_call_time"), F.min("_first").alias("_first"),

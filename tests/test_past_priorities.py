@@ -87,6 +87,11 @@ def test_periods_are_worked_out_in_as_many_tasks_as_asked_for(spark, base_dir):
     assert periods.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_more_calls_are_counted_in_more_tasks(spark, base_dir, monkeypatch):
+    monkeypatch.setattr(history, "CALLS_PER_TASK", 1)
+    assert history.calls_before_first_priority(spark, base_dir).rdd.getNumPartitions() == len(CALLS)
+
+
 def test_vdns_of_a_kind_serve_the_same_routed_units(spark, base_dir):
     """1001 and 1003 serve the same unit; 1500 serves another one too, and 9000 none that is routed."""
     routes = [("telco_france_Fixe", 1001), ("TELCO_FRANCE_FIXE", 1003), ("telco_france_Fixe", 1500), ("telco_france_Mobile", 1500),
