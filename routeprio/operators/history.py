@@ -134,15 +134,16 @@ def cold_start_spans(inputs: Inputs, live: DataFrame, routes: DataFrame, policy:
             .select(*PAIR, "priority", "since", "until"))
 
 
-def priority_spans(inputs: Inputs, kinds: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def priority_spans(inputs: Inputs, kinds: DataFrame, policy: Policy = DEFAULT_POLICY, tasks: int = 0) -> DataFrame:
     """Best priority of each agent on each kind of VDN over all snapshots: agent_id, kind, priority, since, until.
 
     Spans of a pair are as long as possible and never overlap.  Snapshots at which the
     pair had no priority are in none.  Placeholder agents and rows without a VDN are left out.
+    The spans come in at least ``tasks`` partitions, which a join with them keeps.
     """
     live = materialize(inputs.spark, live_spans(inputs, policy), "live_spans")
     routes = routes_of_kinds(inputs.vdn_routes, kinds)
-    tasks = tasks_for(inputs.model_scores, SCORES_PER_TASK)
+    tasks = max(tasks, tasks_for(inputs.model_scores, SCORES_PER_TASK))
     spans = scored_spans(inputs, live, routes, policy, tasks).unionByName(cold_start_spans(inputs, live, routes, policy, tasks)).where(
         F.col("agent_id").isNotNull() & F.col("vdn").isNotNull() & F.col("priority").isNotNull() & ~is_sentinel("agent_id", policy))
     levels = policy.priority_levels()

@@ -83,8 +83,10 @@ def calls_before_first_priority(spark: SparkSession, base_dir: str, policy: Poli
     """
     inputs = load_inputs(spark, base_dir)
     times = ops.snapshot_times(inputs)
-    first = ops.priority_spans(inputs, vdn_kinds(inputs.vdn_routes, policy), policy).groupBy("agent_id").agg(F.min("since").alias("_first"))
     tasks = tasks_for(inputs.call_evals, CALLS_PER_TASK)
+    held = ops.priority_spans(inputs, vdn_kinds(inputs.vdn_routes, policy), policy, tasks).select("agent_id", "since")
+    # Both sides are dealt out alike, else the join takes the smaller number of tasks.
+    first = dealt_out(held, "agent_id", tasks=tasks).groupBy("agent_id").agg(F.min("since").alias("_first"))
     rows = dealt_out(_calls_per_snapshot(inputs, tasks=tasks), "agent_id", tasks=tasks).join(first, "agent_id", "left")
     early = F.col("_first").isNull() | (F.col("at") < F.col("_first"))
     return rows.groupBy("agent_id").agg(
