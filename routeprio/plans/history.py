@@ -61,10 +61,11 @@ def calls_by_agent_priority(spark: SparkSession, base_dir: str, policy: Policy =
     kinds = vdn_kinds(inputs.vdn_routes, policy)
     tasks = tasks_for(inputs.call_evals, CALLS_PER_TASK)
     counted = _calls_per_snapshot(inputs, "vdn", tasks=tasks).join(F.broadcast(kinds), "vdn", "left")
-    held = ops.priority_spans(inputs, kinds, policy)
+    held = ops.priority_spans(inputs, kinds, policy, tasks)
     rows = counted.join(held, (counted["agent_id"] == held["agent_id"]) & (counted["kind"] == held["kind"])
                         & (F.col("at") >= F.col("since")) & (F.col("at") < F.col("until")), "left")
-    per_agent = rows.groupBy("call_date", counted["vdn"], "priority", counted["agent_id"]).agg(F.sum("calls").alias("calls"))
+    # With the kind, which the VDN decides, rows are grouped in the tasks that joined them.
+    per_agent = rows.groupBy("call_date", counted["vdn"], counted["kind"], "priority", counted["agent_id"]).agg(F.sum("calls").alias("calls"))
     return per_agent.groupBy("call_date", "vdn", "priority").agg(F.sum("calls").alias("calls"), F.count("*").alias("agents"))
 
 

@@ -6,6 +6,7 @@ second at 5; nothing routed is live at 3.
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -92,6 +93,12 @@ def test_more_calls_are_counted_in_more_tasks(spark, base_dir, monkeypatch):
     assert history.calls_before_first_priority(spark, base_dir).rdd.getNumPartitions() == len(CALLS)
 
 
+def test_more_calls_are_joined_with_priorities_in_more_tasks(spark, base_dir, monkeypatch, capsys):
+    monkeypatch.setattr(history, "CALLS_PER_TASK", 1)
+    history.calls_by_agent_priority(spark, base_dir).explain()
+    assert re.search(rf"hashpartitioning\(agent_id#\d+, vdn#\d+, {len(CALLS)}\)", capsys.readouterr().out)
+
+
 def test_vdns_of_a_kind_serve_the_same_routed_units(spark, base_dir):
     """1001 and 1003 serve the same unit; 1500 serves another one too, and 9000 none that is routed."""
     routes = [("telco_france_Fixe", 1001), ("TELCO_FRANCE_FIXE", 1003), ("telco_france_Fixe", 1500), ("telco_france_Mobile", 1500),
